@@ -148,3 +148,25 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect), built from the declarations above, stating
+# what load_source_extracts and profile_source_tables return.
+def _extract_counts_sql(name: str) -> str:
+    current = (f"(SELECT count(DISTINCT {VERSIONED_KEYS[name]}) FROM {name})" if name in VERSIONED_KEYS
+               else f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name}))")
+    return (f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_read, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows, {current} AS current_rows")
+
+
+LOAD_SOURCE_EXTRACTS_SQL = "\nUNION ALL\n".join(_extract_counts_sql(n) for n in SOURCE_TABLES)
+
+
+def _profile_sql(name: str) -> str:
+    cols = SOURCE_SCHEMAS[name].fields
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+        f"count(*) AS row_count, count({f.name}) AS non_null_count FROM {name}" for f in cols)
+
+
+PROFILE_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(_profile_sql(n) for n in SOURCE_TABLES)
