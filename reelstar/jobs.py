@@ -11,7 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstar.plans import quality, reports, star
+from reelstar.functions.columns import day_start
+from reelstar.plans import incremental, quality, reports, star
 from reelstar.plans.warehouse import Warehouse, cascade_delete_customers, full_load, preview
 from reelstar.plans import warehouse as wh
 from reelstar.session import scratch_path
@@ -214,3 +215,97 @@ def reconcile_city_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     return reports.reconcile_category_revenue(star.star_for_reports(src), src)
+
+
+# -- daily loads ---------------------------------------------------------------
+
+DEFAULT_DAY = dt.date(2024, 6, 15)
+
+
+def count_changes(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY) -> DataFrame:
+    return incremental.count_changes(_src(spark, source_dir), day)
+
+
+def _refresh_one_dimension(spark, source_dir, name, day, warehouse_root, include_password=False):
+    src = _src(spark, source_dir)
+    store = _warehouse(spark, warehouse_root)
+    incremental.load_dimension_as_of(store, src, name, day)
+    incremental.refresh_dimension(store, src, name, day, include_password)
+    return store.table(name)
+
+
+def refresh_dim_customer(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY,
+                         warehouse_root: str | None = None) -> DataFrame:
+    return _refresh_one_dimension(spark, source_dir, "dim_customer", day, warehouse_root)
+
+
+def refresh_dim_store(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY,
+                      warehouse_root: str | None = None) -> DataFrame:
+    return _refresh_one_dimension(spark, source_dir, "dim_store", day, warehouse_root)
+
+
+def refresh_dim_staff(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY,
+                      warehouse_root: str | None = None, include_password: bool = False) -> DataFrame:
+    return _refresh_one_dimension(spark, source_dir, "dim_staff", day, warehouse_root, include_password)
+
+
+def refresh_dim_film(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY,
+                     warehouse_root: str | None = None) -> DataFrame:
+    return _refresh_one_dimension(spark, source_dir, "dim_film", day, warehouse_root)
+
+
+def refresh_fact_transaction(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY,
+                             warehouse_root: str | None = None) -> DataFrame:
+    """Start from the star as of ``day``, refresh the four dimensions, then the fact."""
+    src = _src(spark, source_dir)
+    store = _warehouse(spark, warehouse_root)
+    incremental.load_star_as_of(spark, src, store, day)
+    incremental.daily_refresh(store, src, day).collect()
+    return store.table("fact_transaction")
+
+
+def daily_refresh(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY,
+                  warehouse_root: str | None = None) -> DataFrame:
+    """The scheduled daily job, started from the star as of ``day`` when no warehouse is given."""
+    src = _src(spark, source_dir)
+    store = _warehouse(spark, warehouse_root)
+    if warehouse_root is None:
+        incremental.load_star_as_of(spark, src, store, day)
+    return incremental.daily_refresh(store, src, day)
+
+
+def daily_refresh_append(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY,
+                         warehouse_root: str | None = None) -> DataFrame:
+    src = _src(spark, source_dir)
+    store = _warehouse(spark, warehouse_root)
+    if warehouse_root is None:
+        incremental.load_star_as_of(spark, src, store, day)
+    return incremental.append_refresh(store, src, day)
+
+
+def backfill_daily_refreshes(spark: SparkSession, source_dir: str, first_day: dt.date | str = dt.date(2024, 6, 1),
+                             last_day: dt.date | str = dt.date(2024, 6, 30),
+                             warehouse_root: str | None = None) -> DataFrame:
+    src = _src(spark, source_dir)
+    store = _warehouse(spark, warehouse_root)
+    if warehouse_root is None:
+        incremental.load_star_as_of(spark, src, store, first_day)
+    return incremental.backfill(store, src, first_day, last_day)
+
+
+def check_key_updates(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY) -> DataFrame:
+    return incremental.check_key_updates(_src(spark, source_dir), day)
+
+
+def detect_star_drift(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY,
+                      warehouse_root: str | None = None) -> DataFrame:
+    """Merge ``day`` into the star as of ``day`` and compare with a rebuild as of the next day."""
+    src = _src(spark, source_dir)
+    store = _warehouse(spark, warehouse_root)
+    incremental.load_star_as_of(spark, src, store, day)
+    incremental.daily_refresh(store, src, day).collect()
+    after = star.sources_as_of(src, day_start(incremental.next_day(day)))
+    dims = star.build_dimensions(after)
+    rebuilt = {**dims, "fact_transaction": star.fact_rows(after, dims)}
+    kept = store.star()
+    return incremental.star_drift(kept, rebuilt)

@@ -72,16 +72,31 @@ class Warehouse:
         self.ensure()
 
     def ensure(self, tables: Iterable[StarTable] = STAR_TABLES) -> None:
-        """Create the namespace and the star tables if missing; keep any data."""
+        """Create the namespace and the star tables if missing; keep any data.
+
+        Each table is (re)registered at this warehouse's location: the catalog
+        entry is dropped and created again, which leaves the stored files alone,
+        so a new session, or a session that used another root, finds this data.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{self.location}'")
         for table in tables:
             partitioned = (f" PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})"
                            if table is FACT_TRANSACTION else "")
+            if self._registered_location(table.name) not in (None, self.table_location(table.name)):
+                self.spark.sql(f"DROP TABLE {self.qualified(table.name)}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(table.name)} "
                 f"({_ddl(self.stored_schema(table).fields)}) USING parquet{partitioned} "
                 f"LOCATION '{self.table_location(table.name)}'")
 
+    def _registered_location(self, name: str) -> str | None:
+        if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'")
+        first = rows.first()
+        location = first["data_type"] if first else None
+        return location.removeprefix("file:") if location else None
+
     def list_tables(self) -> list[tuple[str, str, str]]:
         return [(self.namespace, t.name, t.tableType)
                 for t in self.spark.catalog.listTables(self.namespace) if not t.isTemporary]
@@ -127,6 +142,12 @@ class Warehouse:
             self.spark.conf.set(key, mode)
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to a table (they may read it: appends never delete)."""
+        rows = self._stored_rows(BY_NAME[name], df)
+        rows.write.mode("append").insertInto(self.qualified(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def publish(self, name: str, df: DataFrame) -> None:
         """Replace a table with ``df`` that may read it: stage, then overwrite from the stage."""
         spec = BY_NAME[name]
