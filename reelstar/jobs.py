@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.functions.columns import day_start
+from reelstar.ml import features as ml_features
+from reelstar.ml import models
 from reelstar.plans import incremental, quality, reports, star
 from reelstar.plans.warehouse import Warehouse, cascade_delete_customers, full_load, preview
 from reelstar.plans import warehouse as wh
@@ -309,3 +311,57 @@ def detect_star_drift(spark: SparkSession, source_dir: str, day: dt.date | str =
     rebuilt = {**dims, "fact_transaction": star.fact_rows(after, dims)}
     kept = store.star()
     return incremental.star_drift(kept, rebuilt)
+
+
+# -- classification ------------------------------------------------------------
+
+def _features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.labelled_features(_report_star(spark, source_dir))
+
+
+def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ml_features.customer_features(_report_star(spark, source_dir))
+
+
+def encode_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ml_features.encode_label(ml_features.customer_features(_report_star(spark, source_dir)))
+
+
+def train_test_split(spark: SparkSession, source_dir: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
+    feats = ml_features.customer_features(_report_star(spark, source_dir))
+    return ml_features.train_test_split(feats, "customer_key", test_size, seed).select("customer_key", "split")
+
+
+def minmax_scale(spark: SparkSession, source_dir: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
+    feats = ml_features.customer_features(_report_star(spark, source_dir))
+    split = ml_features.train_test_split(feats, "customer_key", test_size, seed)
+    return ml_features.minmax_scale(split).select("customer_key", "split", *ml_features.FEATURES)
+
+
+def class_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.class_distribution_report(_features(spark, source_dir))
+
+
+def smote_oversample(spark: SparkSession, source_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    return models.smote_oversample(_features(spark, source_dir), k, seed)
+
+
+def logistic_regression_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.logistic_regression_activity(_features(spark, source_dir))
+
+
+def classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    scored = models.logistic_regression_activity(_features(spark, source_dir))
+    return models.classification_report(scored.where("split = 'test'"))
+
+
+def decision_tree_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.decision_tree_activity(_features(spark, source_dir))
+
+
+def logistic_regression_oversampled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.logistic_regression_oversampled(_features(spark, source_dir))
+
+
+def compare_classifiers(spark: SparkSession, source_dir: str, protocol: str = "as_written") -> DataFrame:
+    return models.compare_classifiers(_features(spark, source_dir), protocol)

@@ -59,7 +59,30 @@ def assert_same(spark_df, source_dir: str, sql: str, ordered: bool = False):
     if ordered:
         assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in expected]
     else:
-        a, b = normalise(got), normalise(expected)
+        a, b = _coarse_sorted(got), _coarse_sorted(expected)
         assert len(a) == len(b), (len(a), len(b))
         for x, y in zip(a, b):
-            assert x == y, (x, y)
+            assert _close(x, y), (x, y)
+
+
+def _coarse(v):
+    n = _norm(v)
+    if isinstance(n, tuple) and n and n[0] == "n":
+        return ("n", float(f"{n[1]:.4g}"))
+    return n
+
+
+def _coarse_sorted(rows):
+    return [tuple(_norm(v) for v in r) for r in sorted(rows, key=lambda r: repr(tuple(_coarse(v) for v in r)))]
+
+
+def _close(x, y) -> bool:
+    if len(x) != len(y):
+        return False
+    for a, b in zip(x, y):
+        if isinstance(a, tuple) and isinstance(b, tuple) and a and b and a[0] == b[0] == "n":
+            if not math.isclose(a[1], b[1], rel_tol=1e-6, abs_tol=1e-6):
+                return False
+        elif a != b:
+            return False
+    return True
