@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstar.functions.columns import day_start
 from reelstar.ml import features as ml_features
 from reelstar.ml import models
-from reelstar.plans import incremental, quality, reports, star
+from reelstar.plans import approx, incremental, quality, reports, star
+from reelstar.plans.star_schema import STAR_TABLES
+from reelstar.sources import jdbc
 from reelstar.plans.warehouse import Warehouse, cascade_delete_customers, full_load, preview
 from reelstar.plans import warehouse as wh
 from reelstar.session import scratch_path
@@ -365,3 +367,35 @@ def logistic_regression_oversampled(spark: SparkSession, source_dir: str) -> Dat
 
 def compare_classifiers(spark: SparkSession, source_dir: str, protocol: str = "as_written") -> DataFrame:
     return models.compare_classifiers(_features(spark, source_dir), protocol)
+
+
+# -- approximate reports -------------------------------------------------------
+
+def approx_distinct_renters_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_renters_by_city(_src(spark, source_dir))
+
+
+def approx_rental_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_rental_length_quantiles(_src(spark, source_dir))
+
+
+def approx_top_films(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_films(_src(spark, source_dir))
+
+
+# -- relational databases --------------------------------------------------------
+
+def extract_rentals_from_database(spark: SparkSession, url: str, user: str | None = None,
+                                  password: str | None = None, partitions: int = 8) -> DataFrame:
+    """Parallel read of the operational rental table (the database must be reachable by every executor)."""
+    return jdbc.extract_rentals(spark, url, partitions, user, password)
+
+
+def land_star_in_database(spark: SparkSession, source_dir: str, url: str, user: str | None = None,
+                          password: str | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """Full load, copy the five star tables into a database, and count them back there."""
+    store = _warehouse(spark, warehouse_root)
+    full_load(spark, _src(spark, source_dir), store)
+    names = [t.name for t in STAR_TABLES]
+    jdbc.land_tables({n: store.table(n) for n in names}, url, user, password)
+    return jdbc.read_back_counts(spark, names, url, user, password)

@@ -149,15 +149,27 @@ def _film_natural(dims: Mapping[str, DataFrame]) -> DataFrame:
 
 def refresh_fact(store: Warehouse, src: Sources, day, changed_count: int | None = None) -> int:
     """Replace the fact rows of the day's changed rentals, rewriting only touched months."""
-    spark = store.spark
     src_after = star_build.sources_as_of(src, day_start(next_day(day)))
     changed = changed_on(src, "rental", day)
-    dims = store.dimensions()
-    new_rows = star_build.fact_rows(src_after, dims, rentals=changed).checkpoint(eager=True)
-    changed_ids = changed.select("rental_id").checkpoint(eager=True)
-    n = new_rows.count() if changed_count is None else changed_count
+    n = replace_rental_facts(store, src_after, changed)
+    return n if changed_count is None else changed_count
+
+
+def replace_rental_facts(store: Warehouse, src: Sources, rentals: DataFrame) -> int:
+    """Swap the stored fact rows of ``rentals`` (their current versions) for freshly built ones.
+
+    Built against the stored dimensions.  A row whose (rental_id, payment_id,
+    film_key) was stored keeps its transaction_key; new rows get keys above
+    the maximum; stored rows of these rentals not built again are removed.
+    Only the months holding old or new rows are rewritten.  Returns the
+    number of fact rows built.
+    """
+    spark = store.spark
+    changed_ids = rentals.select("rental_id").distinct().checkpoint(eager=True)
     if changed_ids.limit(1).count() == 0:
-        return n
+        return 0
+    new_rows = star_build.fact_rows(src, store.dimensions(), rentals=rentals).checkpoint(eager=True)
+    n = new_rows.count()
     fact = store.table("fact_transaction")
     old = fact.join(changed_ids, "rental_id", "left_semi")
     match = ["rental_id", "payment_id", "film_key"]
@@ -478,3 +490,17 @@ REFRESH_DIM_STAFF_SQL = refresh_dimension_sql("dim_staff", DEFAULT_DAY_TEXT)
 REFRESH_DIM_FILM_SQL = refresh_dimension_sql("dim_film", DEFAULT_DAY_TEXT)
 REFRESH_FACT_TRANSACTION_SQL = refresh_fact_sql(DEFAULT_DAY_TEXT)
 CHECK_KEY_UPDATES_SQL = check_key_updates_sql(DEFAULT_DAY_TEXT)
+
+
+def backfill_sql(first_day: str, last_day: str) -> str:
+    """Each day's change counts, as the backfill reports them (counts depend on the sources only)."""
+    days = []
+    d = as_date(first_day)
+    while d <= as_date(last_day):
+        days.append(d.isoformat())
+        d = next_day(d)
+    return "\nUNION ALL\n".join(
+        f"SELECT DATE '{day}' AS day, table_name, changed_rows FROM ({count_changes_sql(day)})" for day in days)
+
+
+BACKFILL_DAILY_REFRESHES_SQL = backfill_sql("2024-06-01", "2024-06-30")

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from reelstar.functions.columns import month_of, year_of
 from reelstar.plans import star as star_build
 from reelstar.plans.quality import StarCheckFailed, null_violations, quarantine_unloaded_rentals, verify_star_keys
+from reelstar.session import path_exists
 from reelstar.plans.star_schema import BY_NAME, DIMENSIONS, FACT_TRANSACTION, STAR_TABLES, StarTable
 
 PARTITION_COLUMNS = ("payment_year", "payment_month")
@@ -105,7 +106,10 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """A stored star table with its declared columns (fact partition columns dropped)."""
         spec = BY_NAME[name]
-        df = self.spark.read.schema(self.stored_schema(spec)).parquet(self.table_location(name))
+        location = self.table_location(name)
+        if not path_exists(self.spark, location):
+            return self.spark.createDataFrame([], spec.schema)
+        df = self.spark.read.schema(self.stored_schema(spec)).parquet(location)
         return df.select(*spec.column_names)
 
     def star(self) -> dict[str, DataFrame]:
@@ -328,3 +332,15 @@ SELECT CAST(year(payment_date) AS INTEGER) AS payment_year, CAST(month(payment_d
        count(*) AS row_count, CAST(sum(payment_amount) AS DECIMAL(15,2)) AS total_amount
 FROM fact_transaction GROUP BY 1, 2
 """
+
+CASCADE_DELETE_CUSTOMER_SQL = _star_sql() + """
+SELECT 'dim_customer' AS table_name,
+       count(*) FILTER (WHERE customer_id IN (1)) AS rows_deleted,
+       count(*) FILTER (WHERE customer_id NOT IN (1)) AS rows_remaining
+FROM dim_customer
+UNION ALL
+SELECT 'fact_transaction',
+       count(*) FILTER (WHERE customer_key IN (SELECT customer_key FROM dim_customer WHERE customer_id IN (1))),
+       count(*) FILTER (WHERE customer_key NOT IN (SELECT customer_key FROM dim_customer WHERE customer_id IN (1)))
+FROM fact_transaction
+"""

@@ -65,3 +65,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared scratch area."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/reelstar/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the session uses."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]
