@@ -13,7 +13,7 @@ not depend on how the input was partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.session import checkpoint_root
@@ -21,15 +21,26 @@ from reelstar.session import checkpoint_root
 _LOW_BITS = (1 << 33) - 1
 
 
+#: Inputs known to hold at most this many rows are numbered by one ordered
+#: window in a single task instead of the distributed pass.
+SINGLE_TASK_ROWS = 200_000
+
+
 def assign_surrogate_keys(df: DataFrame, key: str, order_by: list[str] | tuple[str, ...],
-                          start: int | Column = 0) -> DataFrame:
+                          start: int | Column = 0, row_count: int | None = None) -> DataFrame:
     """Add ``key`` = ``start`` + 1, 2, ... in ``order_by`` order (ties must not occur).
 
     ``start`` continues an existing sequence: pass the largest key already
-    given so that new rows land above it.
+    given so that new rows land above it.  ``row_count``, when the caller has
+    counted (an upper bound will do), lets a small input such as one day's
+    changes skip the distributed pass.
     """
-    checkpoint_root(df.sparkSession)
     order = [F.col(c).asc_nulls_first() for c in order_by]
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if row_count is not None and row_count <= SINGLE_TASK_ROWS:
+        numbered = df.withColumn(key, start_col.cast("bigint") + F.row_number().over(Window.orderBy(*order)))
+        return numbered.select(key, *[F.col(c) for c in df.columns])
+    checkpoint_root(df.sparkSession)
     tagged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_row_tag", F.monotonically_increasing_id())
               .checkpoint(eager=True))
@@ -41,7 +52,6 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: list[str] | tuple[s
         offsets_rows.append((row["_part"], total))
         total += row["_rows"]
     offsets = df.sparkSession.createDataFrame(offsets_rows, "_part bigint, _offset bigint")
-    start_col = start if isinstance(start, Column) else F.lit(start)
     keyed = tagged.join(F.broadcast(offsets), part == F.col("_part"))
     position = F.col("_row_tag").bitwiseAND(F.lit(_LOW_BITS))
     new_key = (start_col.cast("bigint") + F.col("_offset") + position + F.lit(1)).alias(key)

@@ -117,7 +117,8 @@ def max_key(df: DataFrame, key: str) -> int:
 # Merge mode
 
 
-def merge_dimension(target: DataFrame, changes: DataFrame, spec: StarTable, driving_id: str) -> DataFrame:
+def merge_dimension(target: DataFrame, changes: DataFrame, spec: StarTable, driving_id: str,
+                    changes_count: int | None = None) -> DataFrame:
     """Upsert ``changes`` (dimension rows without key) into ``target``.
 
     Rows of ids in ``changes`` are replaced; a row whose natural key is already
@@ -127,7 +128,7 @@ def merge_dimension(target: DataFrame, changes: DataFrame, spec: StarTable, driv
     keyed = changes.join(target.select(*nk, spec.key), nk, "left")
     kept = keyed.where(F.col(spec.key).isNotNull())
     fresh = assign_surrogate_keys(keyed.where(F.col(spec.key).isNull()).drop(spec.key), spec.key, nk,
-                                  start=max_key(target, spec.key))
+                                  start=max_key(target, spec.key), row_count=changes_count)
     unchanged = target.join(changes.select(driving_id).distinct(), driving_id, "left_anti")
     return spec.conform(unchanged).unionByName(spec.conform(kept)).unionByName(spec.conform(fresh))
 
@@ -138,7 +139,7 @@ def refresh_dimension(store: Warehouse, src: Sources, name: str, day, include_pa
     changes = changed_dimension_rows(name, src, day, include_password).checkpoint(eager=True)
     n = changes.count()
     if n:
-        merged = merge_dimension(store.table(name), changes, spec, DRIVING[name][2])
+        merged = merge_dimension(store.table(name), changes, spec, DRIVING[name][2], n)
         store.publish(name, merged)
     return n
 
@@ -176,7 +177,7 @@ def replace_rental_facts(store: Warehouse, src: Sources, rentals: DataFrame) ->
     matched = new_rows.join(old.select(*match, "transaction_key"), match, "left")
     kept = matched.where(F.col("transaction_key").isNotNull())
     fresh = assign_surrogate_keys(matched.where(F.col("transaction_key").isNull()).drop("transaction_key"),
-                                  "transaction_key", match, start=max_key(fact, "transaction_key"))
+                                  "transaction_key", match, start=max_key(fact, "transaction_key"), row_count=n)
     replacement = FACT_TRANSACTION.conform(kept).unionByName(FACT_TRANSACTION.conform(fresh))
     touched = (Warehouse.with_partitions(old).select(*PARTITION_COLUMNS)
                .unionByName(Warehouse.with_partitions(replacement).select(*PARTITION_COLUMNS)).distinct())
@@ -251,7 +252,7 @@ def append_refresh(store: Warehouse, src: Sources, day) -> DataFrame:
         added = rows.count()
         if added:
             keyed = assign_surrogate_keys(rows, spec.key, list(spec.natural_key),
-                                          start=max_key(store.table(spec.name), spec.key))
+                                          start=max_key(store.table(spec.name), spec.key), row_count=added)
             store.append(spec.name, keyed)
         report.append((spec.name, added))
     src_after = star_build.sources_as_of(src, day_start(next_day(day)))
@@ -261,7 +262,8 @@ def append_refresh(store: Warehouse, src: Sources, day) -> DataFrame:
     if added:
         keyed = assign_surrogate_keys(new_rows, "transaction_key", ["rental_id", "payment_id", "film_key",
                                                                     "customer_key", "staff_key", "store_key"],
-                                      start=max_key(store.table("fact_transaction"), "transaction_key"))
+                                      start=max_key(store.table("fact_transaction"), "transaction_key"),
+                                      row_count=added)
         store.append("fact_transaction", keyed)
     report.append(("fact_transaction", added))
     after = {r["table_name"]: r["row_count"] for r in store.row_counts().collect()}

@@ -148,7 +148,13 @@ def fact_rows(src: Sources, dims: Mapping[str, DataFrame], rentals: DataFrame |
     rentals (a day's changes, a stream batch).
     """
     r = current_rentals(src["rental"]) if rentals is None else rentals
-    pay = distinct_payments(src["payment"]).where(F.col("rental_id").isNotNull()).select(
+    payments = src["payment"].where(F.col("rental_id").isNotNull())
+    if rentals is not None:
+        # Copies of a payment share its rental_id: keep only the given rentals'
+        # payments before removing repeats, so a day's merge never dedupes the
+        # whole payment table.
+        payments = payments.join(rentals.select("rental_id"), "rental_id", "left_semi")
+    pay = distinct_payments(payments).select(
         "payment_id", "rental_id", "payment_date", F.col("amount").alias("payment_amount"))
     rental = r.select("rental_id", F.col("last_update").alias("rental_last_update"), "customer_id",
                       "staff_id", "inventory_id", "rental_date", "return_date")

@@ -66,10 +66,9 @@ def assert_same(spark_df, source_dir: str, sql: str, ordered: bool = False):
 
 
 def _coarse(v):
-    n = _norm(v)
-    if isinstance(n, tuple) and n and n[0] == "n":
-        return ("n", float(f"{n[1]:.4g}"))
-    return n
+    if isinstance(v, float) and not math.isnan(v):
+        return ("n", float(f"{v:.4g}"))
+    return _norm(v)
 
 
 def _coarse_sorted(rows):
