@@ -252,3 +252,16 @@ SELECT * FROM (
 
 
 QUARANTINE_UNLOADED_RENTALS_SQL = _quarantine_sql()
+
+
+def star_orphans(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Per fact key: fact rows whose key names no dimension row (zeros included)."""
+    fact = star["fact_transaction"]
+    parts = []
+    for dim, key in (("dim_customer", "customer_key"), ("dim_staff", "staff_key"),
+                     ("dim_film", "film_key"), ("dim_store", "store_key")):
+        per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        orphans = per_key.join(star[dim].select(key), key, "left_anti")
+        parts.append(orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"))
+                     .select(F.lit(key).alias("fact_key"), F.lit(dim).alias("dimension"), "orphan_rows"))
+    return _union_all(parts)

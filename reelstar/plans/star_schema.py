@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
 @dataclass(frozen=True)
 class Column_:
     name: str
     dtype: T.DataType
     required: bool = False
     max_length: int | None = None
+    default: str | None = None
 
 
 @dataclass(frozen=True)
@@ -40,8 +44,22 @@ class StarTable:
         return T.StructType([T.StructField(c.name, c.dtype, True) for c in self.columns])
 
     def conform(self, df: DataFrame) -> DataFrame:
-        """Cast to the declared types and put columns in declared order."""
-        return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in self.columns])
+        """Cast to the declared types and put columns in declared order.
+
+        A column the input lacks gets its declared default (the epoch for
+        change times and dates that have one) or null.
+        """
+        present = set(df.columns)
+        cols = []
+        for c in self.columns:
+            if c.name in present:
+                value = F.col(c.name)
+            elif c.default is not None:
+                value = F.lit(c.default)
+            else:
+                value = F.lit(None)
+            cols.append(value.cast(c.dtype).alias(c.name))
+        return df.select(*cols)
 
 
 _ID = T.LongType()
@@ -49,13 +67,13 @@ _TS = T.TimestampNTZType()
 _S = T.StringType()
 
 
-def _c(name, dtype, required=False, max_length=None):
-    return Column_(name, dtype, required, max_length)
+def _c(name, dtype, required=False, max_length=None, default=None):
+    return Column_(name, dtype, required, max_length, default)
 
 
 DIM_CUSTOMER = StarTable("dim_customer", "customer_key", ("customer_id",), "renter", (
     _c("customer_key", _ID, True),
-    _c("customer_last_update", _TS, True),
+    _c("customer_last_update", _TS, True, default=EPOCH),
     _c("customer_id", _ID),
     _c("customer_first_name", _S, max_length=45),
     _c("customer_last_name", _S, max_length=45),
@@ -71,12 +89,12 @@ DIM_CUSTOMER = StarTable("dim_customer", "customer_key", ("customer_id",), "rent
     _c("customer_postal_code", _S, max_length=50),
     _c("customer_phone", _S, max_length=20),
     _c("customer_location", T.BinaryType()),
-    _c("customer_create_date", _TS, True),
+    _c("customer_create_date", _TS, True, default=EPOCH),
 ))
 
 DIM_STORE = StarTable("dim_store", "store_key", ("store_id",), "store", (
     _c("store_key", _ID, True),
-    _c("store_last_update", _TS, True),
+    _c("store_last_update", _TS, True, default=EPOCH),
     _c("store_id", _ID),
     _c("store_address_id", _ID),
     _c("store_address", _S, max_length=64),
@@ -92,7 +110,7 @@ DIM_STORE = StarTable("dim_store", "store_key", ("store_id",), "store", (
 
 DIM_STAFF = StarTable("dim_staff", "staff_key", ("staff_id",), "staff", (
     _c("staff_key", _ID, True),
-    _c("staff_last_update", _TS, True),
+    _c("staff_last_update", _TS, True, default=EPOCH),
     _c("staff_id", _ID),
     _c("staff_first_name", _S, max_length=45),
     _c("staff_last_name", _S, max_length=45),
@@ -140,10 +158,10 @@ FACT_TRANSACTION = StarTable(
         _c("film_key", _ID, True),
         _c("store_key", _ID, True),
         _c("inventory_id", _ID, True),
-        _c("rental_date", _TS, True),
-        _c("return_date", _TS),
+        _c("rental_date", _TS, True, default=EPOCH),
+        _c("return_date", _TS, False, default=EPOCH),
         _c("payment_id", _ID),
-        _c("payment_date", _TS, True),
+        _c("payment_date", _TS, True, default=EPOCH),
         _c("payment_amount", T.DecimalType(5, 2)),
     ))
 

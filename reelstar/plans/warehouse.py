@@ -98,6 +98,11 @@ class Warehouse:
         location = first["data_type"] if first else None
         return location.removeprefix("file:") if location else None
 
+    def list_catalog(self) -> dict[str, list]:
+        """Namespaces of the catalog and the tables of this namespace with their kind."""
+        return {"namespaces": [d.name for d in self.spark.catalog.listDatabases()],
+                "tables": self.list_tables()}
+
     def list_tables(self) -> list[tuple[str, str, str]]:
         return [(self.namespace, t.name, t.tableType)
                 for t in self.spark.catalog.listTables(self.namespace) if not t.isTemporary]
@@ -269,12 +274,18 @@ def replace_months(spark: SparkSession, qualified: str, rows: DataFrame, touched
         spark.conf.set(key, mode)
     filled = {(r[0], r[1]) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()}
     # Touched months are a handful of (year, month) pairs, never one per row.
-    cols = ", ".join(f"`{c}`" for c in FACT_TRANSACTION.column_names)
-    for row in touched_months.select(*PARTITION_COLUMNS).distinct().collect():
-        year, month = int(row[0]), int(row[1])
-        if (year, month) not in filled:
-            spark.sql(f"INSERT OVERWRITE TABLE {qualified} PARTITION (payment_year={year}, payment_month={month}) "
-                      f"SELECT {cols} FROM {qualified} WHERE false")
+    emptied = [(int(r[0]), int(r[1])) for r in touched_months.select(*PARTITION_COLUMNS).distinct().collect()
+               if (r[0], r[1]) not in filled]
+    if emptied:
+        view = f"_no_fact_rows_{uuid.uuid4().hex[:8]}"
+        spark.createDataFrame([], FACT_TRANSACTION.schema).createOrReplaceTempView(view)
+        cols = ", ".join(f"`{c}`" for c in FACT_TRANSACTION.column_names)
+        try:
+            for year, month in emptied:
+                spark.sql(f"INSERT OVERWRITE TABLE {qualified} "
+                          f"PARTITION (payment_year={year}, payment_month={month}) SELECT {cols} FROM {view}")
+        finally:
+            spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(qualified)
 
 
