@@ -68,19 +68,22 @@ def require_clean_columns(star: Mapping[str, DataFrame]) -> None:
 
 
 def verify_star_keys(star: Mapping[str, DataFrame]) -> None:
-    """Surrogate keys are unique and every fact key names exactly one dimension row."""
-    problems = []
+    """Surrogate keys are unique and every fact key names exactly one dimension row.
+
+    All nine checks are branches of one union, so they run as one job.
+    """
+    checks = []
     for spec in STAR_TABLES:
-        df = star[spec.name]
-        repeated = df.groupBy(spec.key).count().where(F.col("count") > 1).limit(1).count()
-        if repeated:
-            problems.append(f"{spec.name}.{spec.key} repeats")
+        repeated = star[spec.name].groupBy(spec.key).count().where(F.col("count") > 1)
+        checks.append(repeated.agg(F.count(F.lit(1)).alias("n"))
+                      .select(F.lit(f"{spec.name}.{spec.key} repeats").alias("problem"), "n"))
     fact = star["fact_transaction"]
     for dim, key in (("dim_customer", "customer_key"), ("dim_staff", "staff_key"),
                      ("dim_film", "film_key"), ("dim_store", "store_key")):
-        dangling = fact.select(key).join(star[dim].select(key), key, "left_anti").limit(1).count()
-        if dangling:
-            problems.append(f"fact_transaction.{key} names no {dim} row")
+        dangling = fact.groupBy(key).count().join(star[dim].select(key), key, "left_anti")
+        checks.append(dangling.agg(F.count(F.lit(1)).alias("n"))
+                      .select(F.lit(f"fact_transaction.{key} names no {dim} row").alias("problem"), "n"))
+    problems = [r["problem"] for r in _union_all(checks).collect() if r["n"]]  # nine rows
     if problems:
         raise StarCheckFailed("; ".join(problems))
 

@@ -14,6 +14,7 @@ the shared scratch area first and then published.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -212,10 +213,19 @@ def full_load(spark: SparkSession, src: Mapping[str, DataFrame], warehouse: Ware
     written for that table.
     """
     warehouse.reset()
-    dims = star_build.build_dimensions(src, include_password)
-    for spec in DIMENSIONS:
-        _require_no_nulls(spec, dims[spec.name])
-        warehouse.overwrite(spec.name, dims[spec.name])
+    builders = {"dim_customer": star_build.build_dim_customer, "dim_store": star_build.build_dim_store,
+                "dim_staff": lambda s: star_build.build_dim_staff(s, include_password),
+                "dim_film": star_build.build_dim_film}
+
+    def load_dimension(spec: StarTable) -> None:
+        rows = builders[spec.name](src)
+        _require_no_nulls(spec, rows)
+        warehouse.overwrite(spec.name, rows)
+
+    # The four dimensions are independent: their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        for done in [pool.submit(load_dimension, spec) for spec in DIMENSIONS]:
+            done.result()
     stored_dims = warehouse.dimensions()
     if quarantine:
         warehouse.write_quarantine(quarantine_unloaded_rentals(src, stored_dims))
