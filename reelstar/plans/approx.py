@@ -96,7 +96,7 @@ def approx_top_films(src: Sources, share: float = 0.01, error: float = 0.001) ->
     return out.select("film_id", "estimated_rentals")
 
 
-# Reference SQL (DuckDB dialect): the exact quantities the estimates approximate.
+# Expected-result SQL (DuckDB dialect): the exact quantities the estimates approximate.
 APPROX_DISTINCT_RENTERS_BY_CITY_EXACT_SQL = STAR_SQL + """
 SELECT c.city, count(DISTINCT r.customer_id) AS approx_customers
 FROM cur_rental r JOIN cur_renter u ON r.customer_id = u.customer_id

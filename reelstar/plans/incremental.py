@@ -13,7 +13,7 @@ Two modes:
   replaced, matched on (rental_id, payment_id, film_key); film keys are stable
   per (film_id, film_category_id), so this is the match on natural ids.  Only
   the fact months that the day touches are rewritten.
-* **append** (the original job's actual effect): every changed row is added
+* **append** (the legacy job's actual effect): every changed row is added
   under a new key and nothing is updated, so a rerun multiplies facts.
 
 Each step counts its change set first and skips the write when it is empty.
@@ -236,7 +236,7 @@ def backfill(store: Warehouse, src: Sources, first_day, last_day) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Append mode (the job as originally written)
+# Append mode (the job as the legacy job ran it)
 
 
 def append_refresh(store: Warehouse, src: Sources, day) -> DataFrame:
@@ -362,7 +362,7 @@ def load_dimension_as_of(store: Warehouse, src: Sources, name: str, day) -> None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the daily loads, built from the star SQL
+# Expected-result SQL (DuckDB dialect) for the daily loads, built from the star SQL
 # with the driving tables cut at a moment and every name suffixed, so two
 # stars (before and after the day) can sit in one query.
 

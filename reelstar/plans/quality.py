@@ -1,6 +1,6 @@
 """Data-quality checks on the extracts and on the star.
 
-The original warehouse relied on database constraints (NOT NULL, lengths,
+The legacy warehouse relied on database constraints (NOT NULL, lengths,
 primary and foreign keys) that it switched off while loading.  Here they are
 set-based Spark jobs: each check is one aggregate per table, pre-aggregated by
 value before any join, so a hot key costs one row per task instead of one row
@@ -194,7 +194,7 @@ def quarantine_unloaded_rentals(src: Mapping[str, DataFrame], dims: Mapping[str,
     return j.select("rental_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-# Reference SQL (DuckDB dialect) for the checks above, generated from the same
+# Expected-result SQL (DuckDB dialect) for the checks above, generated from the same
 # declarations; the star comes from the shared star SQL.
 def _check_columns_sql() -> str:
     from reelstar.plans.star import STAR_SQL

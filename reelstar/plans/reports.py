@@ -338,7 +338,7 @@ def reconcile_category_revenue(star: Star, src: Sources) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the reports above.
+# Expected-result SQL (DuckDB dialect) for the reports above.
 
 _CUR = STAR_SQL
 

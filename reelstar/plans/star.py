@@ -5,7 +5,7 @@ surrogate key; the ``build_*`` functions add keys with
 :func:`reelstar.operators.keys.assign_surrogate_keys`.  Dimensions are keyed in
 natural-id order; the fact in (rental_id, payment_id, film_key) order.
 
-Joins are inner, as in the original warehouse: a customer, store or staff
+Joins are inner, as in the legacy warehouse: a customer, store or staff
 member without a full address chain, a film without a genre, an unpaid rental
 or a payment without a rental does not reach the star.
 """
@@ -219,7 +219,7 @@ def star_for_reports(src: Sources) -> dict[str, DataFrame]:
     return {**dims, "fact_transaction": fact_rows(src, dims)}
 
 
-# Reference SQL (DuckDB dialect) stating what the builders return, over the
+# Expected-result SQL (DuckDB dialect) stating what the builders return, over the
 # extracts registered as views under their own names.  Keys are numbered in
 # natural-key order, as assign_surrogate_keys numbers them.
 STAR_SQL = """

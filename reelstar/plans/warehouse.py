@@ -337,7 +337,7 @@ def export_fact_partitioned(spark: SparkSession, fact: DataFrame, path: str,
                  F.sum("payment_amount").cast("decimal(15,2)").alias("total_amount")))
 
 
-# Reference SQL (DuckDB dialect): the stored row counts of a full load, and the
+# Expected-result SQL (DuckDB dialect): the stored row counts of a full load, and the
 # per-month folders of the exported fact.
 def _star_sql() -> str:
     from reelstar.plans.star import STAR_SQL

@@ -150,7 +150,7 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect), built from the declarations above, stating
+# Expected-result SQL (DuckDB dialect), built from the declarations above, stating
 # what load_source_extracts and profile_source_tables return.
 def _extract_counts_sql(name: str) -> str:
     current = (f"(SELECT count(DISTINCT {VERSIONED_KEYS[name]}) FROM {name})" if name in VERSIONED_KEYS

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the extracts and compare with Spark results."""
+"""Run expected-result SQL in DuckDB over the extracts and compare with Spark results."""
 
 from __future__ import annotations
 
