@@ -263,8 +263,13 @@ def cascade_delete_customers(warehouse: Warehouse, customer_ids: list[int]) -> D
         removed_keys.write.parquet(keys_at)
         keys = spark.read.schema("customer_key bigint").parquet(keys_at)
         warehouse.publish("dim_customer", warehouse.table("dim_customer").join(keys, "customer_key", "left_anti"))
-        warehouse.publish("fact_transaction",
-                          warehouse.table("fact_transaction").join(keys, "customer_key", "left_anti"))
+        # Only the months holding the deleted customers' facts are rewritten.
+        fact = Warehouse.with_partitions(warehouse.table("fact_transaction"))
+        months_at = warehouse.staging_location("deleted_customer_months")
+        fact.join(keys, "customer_key", "left_semi").select(*PARTITION_COLUMNS).distinct().write.parquet(months_at)
+        months = spark.read.schema("payment_year int, payment_month int").parquet(months_at)
+        kept = fact.join(months, list(PARTITION_COLUMNS), "left_semi").join(keys, "customer_key", "left_anti")
+        warehouse.replace_fact_months(FACT_TRANSACTION.conform(kept), months)
     after_dim, after_fact = warehouse.table("dim_customer").count(), warehouse.table("fact_transaction").count()
     return spark.createDataFrame(
         [("dim_customer", before_dim - after_dim, after_dim),
