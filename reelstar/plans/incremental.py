@@ -99,7 +99,9 @@ def count_changes(src: Sources, day) -> DataFrame:
         rows = _dimension_rows(spec.name, src_after, changed_on(src, DRIVING[spec.name][0], day))
         parts.append(rows.agg(F.count(F.lit(1)).alias("changed_rows"))
                      .select(F.lit(spec.name).alias("table_name"), "changed_rows"))
-    fact = star_build.fact_rows(src_after, matching_dimensions(src_after), rentals=changed_on(src, "rental", day))
+    # The day's rentals feed both the payment filter and the join: materialise them once.
+    rentals = changed_on(src, "rental", day).checkpoint(eager=True)
+    fact = star_build.fact_rows(src_after, matching_dimensions(src_after), rentals=rentals)
     parts.append(fact.agg(F.count(F.lit(1)).alias("changed_rows"))
                  .select(F.lit("fact_transaction").alias("table_name"), "changed_rows"))
     out = parts[0]
@@ -118,17 +120,19 @@ def max_key(df: DataFrame, key: str) -> int:
 
 
 def merge_dimension(target: DataFrame, changes: DataFrame, spec: StarTable, driving_id: str,
-                    changes_count: int | None = None) -> DataFrame:
+                    changes_count: int | None = None, key_start: int | None = None) -> DataFrame:
     """Upsert ``changes`` (dimension rows without key) into ``target``.
 
     Rows of ids in ``changes`` are replaced; a row whose natural key is already
-    stored keeps its key, others get keys above the current maximum.
+    stored keeps its key, others get keys above ``key_start`` (by default the
+    largest stored key).
     """
     nk = list(spec.natural_key)
     keyed = changes.join(target.select(*nk, spec.key), nk, "left")
     kept = keyed.where(F.col(spec.key).isNotNull())
+    start = max_key(target, spec.key) if key_start is None else key_start
     fresh = assign_surrogate_keys(keyed.where(F.col(spec.key).isNull()).drop(spec.key), spec.key, nk,
-                                  start=max_key(target, spec.key), row_count=changes_count)
+                                  start=start, row_count=changes_count)
     unchanged = target.join(changes.select(driving_id).distinct(), driving_id, "left_anti")
     return spec.conform(unchanged).unionByName(spec.conform(kept)).unionByName(spec.conform(fresh))
 
@@ -139,7 +143,9 @@ def refresh_dimension(store: Warehouse, src: Sources, name: str, day, include_pa
     changes = changed_dimension_rows(name, src, day, include_password).checkpoint(eager=True)
     n = changes.count()
     if n:
-        merged = merge_dimension(store.table(name), changes, spec, DRIVING[name][2], n)
+        start = store.key_start(name)
+        merged = merge_dimension(store.table(name), changes, spec, DRIVING[name][2], n, start)
+        store.record_key_max(name, start + n)
         store.publish(name, merged)
     return n
 
@@ -166,7 +172,8 @@ def replace_rental_facts(store: Warehouse, src: Sources, rentals: DataFrame) ->
     number of fact rows built.
     """
     spark = store.spark
-    changed_ids = rentals.select("rental_id").distinct().checkpoint(eager=True)
+    rentals = rentals.checkpoint(eager=True)
+    changed_ids = rentals.select("rental_id").distinct()
     if changed_ids.limit(1).count() == 0:
         return 0
     new_rows = star_build.fact_rows(src, store.dimensions(), rentals=rentals).checkpoint(eager=True)
@@ -176,8 +183,10 @@ def replace_rental_facts(store: Warehouse, src: Sources, rentals: DataFrame) ->
     match = ["rental_id", "payment_id", "film_key"]
     matched = new_rows.join(old.select(*match, "transaction_key"), match, "left")
     kept = matched.where(F.col("transaction_key").isNotNull())
+    start = store.key_start("fact_transaction")
     fresh = assign_surrogate_keys(matched.where(F.col("transaction_key").isNull()).drop("transaction_key"),
-                                  "transaction_key", match, start=max_key(fact, "transaction_key"), row_count=n)
+                                  "transaction_key", match, start=start, row_count=n)
+    store.record_key_max("fact_transaction", start + n)
     replacement = FACT_TRANSACTION.conform(kept).unionByName(FACT_TRANSACTION.conform(fresh))
     touched = (Warehouse.with_partitions(old).select(*PARTITION_COLUMNS)
                .unionByName(Warehouse.with_partitions(replacement).select(*PARTITION_COLUMNS)).distinct())
@@ -251,8 +260,9 @@ def append_refresh(store: Warehouse, src: Sources, day) -> DataFrame:
         rows = changed_dimension_rows(spec.name, src, day).checkpoint(eager=True)
         added = rows.count()
         if added:
-            keyed = assign_surrogate_keys(rows, spec.key, list(spec.natural_key),
-                                          start=max_key(store.table(spec.name), spec.key), row_count=added)
+            start = store.key_start(spec.name)
+            keyed = assign_surrogate_keys(rows, spec.key, list(spec.natural_key), start=start, row_count=added)
+            store.record_key_max(spec.name, start + added)
             store.append(spec.name, keyed)
         report.append((spec.name, added))
     src_after = star_build.sources_as_of(src, day_start(next_day(day)))
@@ -260,10 +270,11 @@ def append_refresh(store: Warehouse, src: Sources, day) -> DataFrame:
         .checkpoint(eager=True)
     added = new_rows.count()
     if added:
+        start = store.key_start("fact_transaction")
         keyed = assign_surrogate_keys(new_rows, "transaction_key", ["rental_id", "payment_id", "film_key",
                                                                     "customer_key", "staff_key", "store_key"],
-                                      start=max_key(store.table("fact_transaction"), "transaction_key"),
-                                      row_count=added)
+                                      start=start, row_count=added)
+        store.record_key_max("fact_transaction", start + added)
         store.append("fact_transaction", keyed)
     report.append(("fact_transaction", added))
     after = {r["table_name"]: r["row_count"] for r in store.row_counts().collect()}

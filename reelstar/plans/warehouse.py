@@ -178,6 +178,26 @@ class Warehouse:
         replace_months(self.spark, self.qualified("fact_transaction"), self._stored_rows(FACT_TRANSACTION, staged),
                        touched_months)
 
+    # -- surrogate key high-water marks -------------------------------------
+    def _mark_location(self, name: str) -> str:
+        return f"{self.location}/_key_marks/{name}"
+
+    def key_start(self, name: str) -> int:
+        """The largest key given so far in ``name``: new keys start above it.
+
+        Read from the table's mark (one row); only a table without a mark is
+        scanned.  Marks are written before the rows they cover, so after a
+        failure a mark can be ahead of the table (a gap in keys), never behind.
+        """
+        at = self._mark_location(name)
+        if path_exists(self.spark, at):
+            return int(self.spark.read.schema("max_key bigint").parquet(at).first()[0])
+        return int(self.table(name).agg(F.max(BY_NAME[name].key)).first()[0] or 0)
+
+    def record_key_max(self, name: str, max_key: int) -> None:
+        self.spark.createDataFrame([(int(max_key),)], "max_key bigint").coalesce(1) \
+            .write.mode("overwrite").parquet(self._mark_location(name))
+
     QUARANTINE = "quarantine_rentals"
 
     def write_quarantine(self, rows: DataFrame) -> None:
@@ -234,7 +254,11 @@ def full_load(spark: SparkSession, src: Mapping[str, DataFrame], warehouse: Ware
     warehouse.overwrite("fact_transaction", fact)
     if validate:
         verify_star_keys(warehouse.star())
-    return warehouse.row_counts()
+    counts = warehouse.row_counts()
+    # Keys are dense, so each table's largest key is its row count.
+    for row in counts.collect():
+        warehouse.record_key_max(row["table_name"], row["row_count"])
+    return counts
 
 
 def _require_no_nulls(spec: StarTable, df: DataFrame) -> None:
