@@ -200,13 +200,15 @@ def replace_rental_facts(store: Warehouse, src: Sources, rentals: DataFrame) ->
     return n
 
 
-def daily_refresh(store: Warehouse, src: Sources, day, include_password: bool = False) -> DataFrame:
+def daily_refresh(store: Warehouse, src: Sources, day, include_password: bool = False,
+                  ensure: bool = True) -> DataFrame:
     """The daily job: customer, store, staff, film, then fact; ``(table_name, changed_rows, action)``.
 
     Each table is persisted before the next step.  Rerunning a day finds the
     same change counts and leaves the tables as they are.
     """
-    store.ensure()
+    if ensure:
+        store.ensure()
     counts = {r["table_name"]: r["changed_rows"] for r in count_changes(src, day).collect()}  # five rows
     report = []
     for name in ORDER:
@@ -233,10 +235,11 @@ def backfill(store: Warehouse, src: Sources, first_day, last_day) -> DataFrame:
         done = {r[0] for r in spark.read.schema(schema).parquet(progress_at).select("day").distinct().collect()}
     except Exception:
         done = set()
+    store.ensure()
     day = as_date(first_day)
     while day <= as_date(last_day):
         if day not in done:
-            rows = daily_refresh(store, src, day).collect()
+            rows = daily_refresh(store, src, day, ensure=False).collect()
             spark.createDataFrame([(day, r["table_name"], r["changed_rows"]) for r in rows], schema) \
                 .write.mode("append").parquet(progress_at)
         day = next_day(day)
