@@ -52,7 +52,7 @@ class WordEncoder:
         self.plain: dict[str, bytes] = {}
 
     def _learn(self, known: dict[str, bytes], words: Iterable[str], prefix: str) -> None:
-        new = sorted(set(words) - known.keys())
+        new = sorted({word for word in words if word not in known})
         if len(known) + len(new) > self.limit:
             known.clear()
             new = sorted(set(words))
