@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelstar.llm import key_filter
 from reelstar.llm.scratch import materialise, text_slices
-from reelstar.llm.words import ALPHANUMERIC, Words, gram_hashes, hash_words
+from reelstar.llm.words import ALPHANUMERIC, Words, gram_hashes, hash_words, winnow
 
 WINDOW_WORDS = 13
 #: A document counts as contaminated when at least one word in this many is hit.
@@ -37,12 +37,7 @@ def _winnow(words: Words, span: int, outside: int) -> tuple[np.ndarray, np.ndarr
     choices = span - gram + 1
     grams, windows = gram_hashes(words, gram), gram_hashes(words, span)
     inside = words.room(span)[:len(windows)]
-    least, at = grams[:len(windows)].copy(), np.zeros(len(windows), np.int64)
-    for shift in range(1, choices):
-        other = grams[shift:shift + len(windows)]
-        lower = other <= least
-        least[lower], at[lower] = other[lower], shift
-    chosen = np.unique((np.arange(len(windows)) + at)[inside])
+    chosen = winnow(grams, inside, choices)
     around = chosen[:, None] + np.arange(1 - choices, 1)
     real = (around >= 0) & (around < len(windows))
     around = np.where(real, around, 0)

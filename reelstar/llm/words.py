@@ -88,3 +88,18 @@ def gram_hashes(words: Words, size: int) -> np.ndarray:
         grams *= np.uint64(_BASE)
         grams += words.hashes[shift:shift + count]
     return mixed(grams + np.uint64(size))
+
+
+def winnow(grams: np.ndarray, begins: np.ndarray, choices: int) -> np.ndarray:
+    """Positions of the smallest gram among each ``choices`` consecutive ones; the last of equal ones.
+
+    ``begins`` marks the positions from which such a run stays in one text.
+    """
+    least, at = grams[:len(begins)].copy(), np.arange(len(begins))
+    for shift in range(1, choices):
+        other = grams[shift:shift + len(begins)]
+        lower = other <= least
+        least[lower] = other[lower]
+        at[lower] = np.flatnonzero(lower) + shift
+    at = at[begins]
+    return at[np.diff(at, prepend=-1) > 0]
