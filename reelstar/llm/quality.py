@@ -191,6 +191,18 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, score double, predicted int")
 
 
+def good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows whose text scores 0.5 or more, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in text_slices(batch, at)):
+            yield part.filter(pa.array(shared.value.score(features(part.column(at)).astype(np.float64)) >= 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, with a mark on those whose label was never learned from."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
