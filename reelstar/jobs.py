@@ -33,6 +33,26 @@ def _warehouse(spark: SparkSession, warehouse_root: str | None, namespace: str =
     return Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"), namespace)
 
 
+def _stored_star(spark: SparkSession, source_dir: str, warehouse_root: str | None, namespace: str = "star") -> Warehouse:
+    """The star found in the warehouse; one that holds none yet is loaded first."""
+    store = _warehouse(spark, warehouse_root, namespace)
+    if store.exists():
+        store.ensure()
+    else:
+        full_load(spark, _src(spark, source_dir), store)
+    return store
+
+
+def _star_as_of(spark: SparkSession, src, warehouse_root: str | None, day: dt.date | str) -> Warehouse:
+    """The star found in the warehouse; one that holds none yet starts with the star as of ``day``."""
+    store = _warehouse(spark, warehouse_root)
+    if store.exists():
+        store.ensure()
+    else:
+        incremental.load_star_as_of(spark, src, store, day)
+    return store
+
+
 def _report_star(spark: SparkSession, source_dir: str):
     return star.star_for_reports(_src(spark, source_dir))
 
@@ -84,21 +104,18 @@ def full_load_star(spark: SparkSession, source_dir: str, warehouse_root: str | N
 
 def list_warehouse_tables(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
                           namespace: str = "star") -> DataFrame:
-    store = _warehouse(spark, warehouse_root, namespace)
-    full_load(spark, _src(spark, source_dir), store)
+    store = _stored_star(spark, source_dir, warehouse_root, namespace)
     return spark.createDataFrame(store.list_tables(), "namespace_name string, table_name string, table_type string")
 
 
 def preview_table(spark: SparkSession, source_dir: str, n: int = 5, warehouse_root: str | None = None) -> DataFrame:
-    store = _warehouse(spark, warehouse_root)
-    full_load(spark, _src(spark, source_dir), store)
+    store = _stored_star(spark, source_dir, warehouse_root)
     return preview(store, "fact_transaction", n)
 
 
 def cascade_delete_customer(spark: SparkSession, source_dir: str, customer_ids: list[int] | None = None,
                             warehouse_root: str | None = None) -> DataFrame:
-    store = _warehouse(spark, warehouse_root)
-    full_load(spark, _src(spark, source_dir), store)
+    store = _stored_star(spark, source_dir, warehouse_root)
     return cascade_delete_customers(store, [1] if customer_ids is None else customer_ids)
 
 
@@ -108,8 +125,7 @@ def export_fact_partitioned(spark: SparkSession, source_dir: str, path: str | No
 
 
 def quarantine_unloaded_rentals(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    store = _warehouse(spark, warehouse_root)
-    full_load(spark, _src(spark, source_dir), store)
+    store = _stored_star(spark, source_dir, warehouse_root)
     return store.quarantine()
 
 
@@ -233,7 +249,10 @@ def count_changes(spark: SparkSession, source_dir: str, day: dt.date | str = DEF
 def _refresh_one_dimension(spark, source_dir, name, day, warehouse_root, include_password=False):
     src = _src(spark, source_dir)
     store = _warehouse(spark, warehouse_root)
-    incremental.load_dimension_as_of(store, src, name, day)
+    if store.exists():
+        store.ensure()
+    else:
+        incremental.load_dimension_as_of(store, src, name, day)
     incremental.refresh_dimension(store, src, name, day, include_password)
     return store.table(name)
 
@@ -262,8 +281,7 @@ def refresh_fact_transaction(spark: SparkSession, source_dir: str, day: dt.date
                              warehouse_root: str | None = None) -> DataFrame:
     """Start from the star as of ``day``, refresh the four dimensions, then the fact."""
     src = _src(spark, source_dir)
-    store = _warehouse(spark, warehouse_root)
-    incremental.load_star_as_of(spark, src, store, day)
+    store = _star_as_of(spark, src, warehouse_root, day)
     incremental.daily_refresh(store, src, day).collect()
     return store.table("fact_transaction")
 
@@ -272,18 +290,14 @@ def daily_refresh(spark: SparkSession, source_dir: str, day: dt.date | str = DEF
                   warehouse_root: str | None = None) -> DataFrame:
     """The scheduled daily job, started from the star as of ``day`` when no warehouse is given."""
     src = _src(spark, source_dir)
-    store = _warehouse(spark, warehouse_root)
-    if warehouse_root is None:
-        incremental.load_star_as_of(spark, src, store, day)
+    store = _star_as_of(spark, src, warehouse_root, day)
     return incremental.daily_refresh(store, src, day)
 
 
 def daily_refresh_append(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY,
                          warehouse_root: str | None = None) -> DataFrame:
     src = _src(spark, source_dir)
-    store = _warehouse(spark, warehouse_root)
-    if warehouse_root is None:
-        incremental.load_star_as_of(spark, src, store, day)
+    store = _star_as_of(spark, src, warehouse_root, day)
     return incremental.append_refresh(store, src, day)
 
 
@@ -291,9 +305,7 @@ def backfill_daily_refreshes(spark: SparkSession, source_dir: str, first_day: dt
                              last_day: dt.date | str = dt.date(2024, 6, 30),
                              warehouse_root: str | None = None) -> DataFrame:
     src = _src(spark, source_dir)
-    store = _warehouse(spark, warehouse_root)
-    if warehouse_root is None:
-        incremental.load_star_as_of(spark, src, store, first_day)
+    store = _star_as_of(spark, src, warehouse_root, first_day)
     return incremental.backfill(store, src, first_day, last_day)
 
 
@@ -305,8 +317,7 @@ def detect_star_drift(spark: SparkSession, source_dir: str, day: dt.date | str =
                       warehouse_root: str | None = None) -> DataFrame:
     """Merge ``day`` into the star as of ``day`` and compare with a rebuild as of the next day."""
     src = _src(spark, source_dir)
-    store = _warehouse(spark, warehouse_root)
-    incremental.load_star_as_of(spark, src, store, day)
+    store = _star_as_of(spark, src, warehouse_root, day)
     incremental.daily_refresh(store, src, day).collect()
     after = star.sources_as_of(src, day_start(incremental.next_day(day)))
     dims = star.build_dimensions(after)
@@ -394,8 +405,7 @@ def extract_rentals_from_database(spark: SparkSession, url: str, user: str | Non
 def land_star_in_database(spark: SparkSession, source_dir: str, url: str, user: str | None = None,
                           password: str | None = None, warehouse_root: str | None = None) -> DataFrame:
     """Full load, copy the five star tables into a database, and count them back there."""
-    store = _warehouse(spark, warehouse_root)
-    full_load(spark, _src(spark, source_dir), store)
+    store = _stored_star(spark, source_dir, warehouse_root)
     names = [t.name for t in STAR_TABLES]
     jdbc.land_tables({n: store.table(n) for n in names}, url, user, password)
     return jdbc.read_back_counts(spark, names, url, user, password)

@@ -4,18 +4,14 @@
   map-side, so no per-city set of customer ids is ever shuffled.
 * Loan-length quantiles per genre: ``percentile_approx`` (a mergeable
   quantile summary) with rank error at most ``1 / accuracy`` of the group.
-* Most-rented films: a Misra-Gries summary per partition (at most ``m``
-  counters, built batch by batch in Arrow), merged by summing and cutting to
-  ``m`` again.  Each estimate undercounts by at most N / (m + 1), and every film
-  holding more than that share survives the cut.
+* Most-rented films: a frequent-items sketch (``approx_top_k``), merged map-side.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +29,7 @@ def approx_distinct_renters_by_city(src: Sources, rsd: float = 0.01) -> DataFram
     renters = current_renters(src["renter"]).select("customer_id", "address_id")
     address = src["address"].select("address_id", "city_id")
     city = src["city"].select("city_id", "city")
-    per_customer = rentals.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
-    return (per_customer.join(renters, "customer_id").join(address, "address_id").join(city, "city_id")
+    return (rentals.join(renters, "customer_id").join(address, "address_id").join(city, "city_id")
             .groupBy("city").agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
 
 
@@ -47,53 +42,19 @@ def approx_rental_length_quantiles(src: Sources, accuracy: int = 10000) -> DataF
                       F.col("_q")[1].alias("p90_hours"), F.col("_q")[2].alias("p99_hours"))
 
 
-def _misra_gries(counts: pd.Series, m: int) -> pd.Series:
-    """Keep at most ``m`` counters: subtract the (m+1)-th largest count from all and drop the rest."""
-    if len(counts) <= m:
-        return counts
-    cut = counts.nlargest(m + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def _summaries(m: int):
-    """Per partition: a Misra-Gries summary (film_id, counter) and one row carrying the rows seen."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            summary = _misra_gries(summary.add(batch["film_id"].value_counts(), fill_value=0).astype("int64"), m)
-        yield pd.DataFrame({"film_id": pd.array(list(summary.index) + [None], dtype="Int64"),
-                            "counter": list(summary.values.astype("int64")) + [0],
-                            "seen": [0] * len(summary) + [seen]})
-    return summarise
-
-
 def approx_top_films(src: Sources, share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Films rented at least ``share`` of the time, with estimated rental counts.
 
-    With ``m = ceil(1 / error)`` counters the estimates fall short by at most
-    ``error * N``; films are returned when their estimate reaches
-    ``(share - error) * N``, so every film at or over ``share`` is in and
-    none under ``share - error``.
+    One pass with a frequent-items sketch.  Estimates are off by at most
+    ``error * N``; films are returned when theirs reaches ``(share - error / 2) * N``.
     """
-    m = math.ceil(1 / error)
     rentals = current_rentals(src["rental"]).select("inventory_id")
-    copies = src["inventory"].select("inventory_id", "film_id")
-    films = rentals.join(copies, "inventory_id").select("film_id")
-    partial = films.mapInPandas(_summaries(m), "film_id bigint, counter bigint, seen bigint") \
-        .checkpoint(eager=True)  # at most m + 1 rows per partition
-    total = partial.agg(F.sum("seen").alias("_n"))
-    parts = partial.where(F.col("film_id").isNotNull()).select("film_id", "counter")
-    merged = parts.groupBy("film_id").agg(F.sum("counter").alias("counter"))
-    # Cut the merged summary back to m counters: subtract the (m+1)-th largest.
-    cut = (merged.orderBy(F.desc("counter")).limit(m + 1)
-           .agg(F.when(F.count(F.lit(1)) > m, F.min("counter")).otherwise(F.lit(0)).alias("_cut")))
-    out = (merged.crossJoin(cut).crossJoin(total)
-           .withColumn("estimated_rentals", (F.col("counter") - F.col("_cut")).cast("bigint"))
-           .where(F.col("estimated_rentals") >= F.lit(share - error) * F.col("_n")))
-    return out.select("film_id", "estimated_rentals")
+    films = rentals.join(src["inventory"].select("inventory_id", "film_id"), "inventory_id")
+    # The sketch errs by under 4 / tracked of all rows.
+    tracked, places = 1 << math.ceil(math.log2(8 / error)), math.ceil(1 / (share - error))
+    found = films.agg(F.expr(f"approx_top_k(film_id, {places}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.inline("top")).where(F.col("count") >= F.lit(share - error / 2) * F.col("n"))
+            .select(F.col("item").alias("film_id"), F.col("count").alias("estimated_rentals")))
 
 
 # Expected-result SQL (DuckDB dialect): the exact quantities the estimates approximate.

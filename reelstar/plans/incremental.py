@@ -31,8 +31,10 @@ from reelstar.functions.columns import day_start
 from reelstar.operators.keys import assign_surrogate_keys
 from reelstar.plans import star as star_build
 from reelstar.plans.star_schema import BY_NAME, DIMENSIONS, FACT_TRANSACTION, StarTable
-from reelstar.plans.warehouse import PARTITION_COLUMNS, Warehouse, full_load
-from reelstar.sources.versions import as_of
+from reelstar.plans.quality import verify_star_keys
+from reelstar.plans.warehouse import Warehouse, full_load, months_of
+from reelstar.session import path_exists
+from reelstar.sources.versions import current_versions
 
 Sources = Mapping[str, DataFrame]
 
@@ -56,12 +58,21 @@ def next_day(day: dt.date | str) -> dt.date:
     return as_date(day) + dt.timedelta(days=1)
 
 
-def changed_on(src: Sources, table: str, day: dt.date | str) -> DataFrame:
-    """Driving rows changed on ``day``: newest before the next midnight, stamped on the day."""
-    lo, hi = day_start(day), day_start(next_day(day))
+def changed_on(src: Sources, table: str, day: dt.date | str, until: dt.date | str | None = None) -> DataFrame:
+    """Driving rows changed on ``day``: newest before the next midnight, stamped on the day.
+
+    Any row stamped on the day is newer than all earlier ones, so only the day's
+    rows are read.  With ``until``, the rows of each day up to and including it.
+    """
+    lo, hi = day_start(day), day_start(next_day(until or day))
+    rows = src[table].where((F.col("last_update") >= lo) & (F.col("last_update") < hi))
     key = VERSIONED.get(table)
-    rows = as_of(src[table], key, hi) if key else src[table].where(F.col("last_update") < hi)
-    return rows.where(F.col("last_update") >= lo)
+    if key is None:
+        return rows
+    if until is None:
+        return current_versions(rows, key)
+    columns = rows.columns
+    return current_versions(rows.withColumn("_id", F.struct(key, F.to_date("last_update"))), "_id").select(*columns)
 
 
 def _dimension_rows(name: str, src_after: Sources, changed: DataFrame, include_password: bool = False) -> DataFrame:
@@ -120,7 +131,7 @@ def max_key(df: DataFrame, key: str) -> int:
 
 
 def merge_dimension(target: DataFrame, changes: DataFrame, spec: StarTable, driving_id: str,
-                    changes_count: int | None = None, key_start: int | None = None) -> DataFrame:
+                    key_start: int | None = None) -> DataFrame:
     """Upsert ``changes`` (dimension rows without key) into ``target``.
 
     Rows of ids in ``changes`` are replaced; a row whose natural key is already
@@ -131,21 +142,30 @@ def merge_dimension(target: DataFrame, changes: DataFrame, spec: StarTable, driv
     keyed = changes.join(target.select(*nk, spec.key), nk, "left")
     kept = keyed.where(F.col(spec.key).isNotNull())
     start = max_key(target, spec.key) if key_start is None else key_start
-    fresh = assign_surrogate_keys(keyed.where(F.col(spec.key).isNull()).drop(spec.key), spec.key, nk,
-                                  start=start, row_count=changes_count)
+    fresh = assign_surrogate_keys(keyed.where(F.col(spec.key).isNull()).drop(spec.key), spec.key, nk, start=start)
     unchanged = target.join(changes.select(driving_id).distinct(), driving_id, "left_anti")
     return spec.conform(unchanged).unionByName(spec.conform(kept)).unionByName(spec.conform(fresh))
 
 
 def refresh_dimension(store: Warehouse, src: Sources, name: str, day, include_password: bool = False) -> int:
-    """Merge the day's changes into one stored dimension; returns the change count (0 = skipped)."""
+    """Merge the day's changes into one stored dimension; returns the change count (0 = skipped).
+
+    A store whose manager's row first appears on the day resolves from then on,
+    though its own row is older: it is added too, without counting as a change.
+    """
     spec = BY_NAME[name]
     changes = changed_dimension_rows(name, src, day, include_password).checkpoint(eager=True)
-    n = changes.count()
-    if n:
+    n = added = changes.count()
+    if name == "dim_store":
+        src_after = star_build.sources_as_of(src, day_start(next_day(day)))
+        missing = (src_after["store"].join(store.table(name), "store_id", "left_anti")
+                   .join(changes, "store_id", "left_anti"))
+        changes = changes.unionByName(star_build.dim_store_rows(src_after, stores=missing)).checkpoint(eager=True)
+        added = changes.count()
+    if added:
         start = store.key_start(name)
-        merged = merge_dimension(store.table(name), changes, spec, DRIVING[name][2], n, start)
-        store.record_key_max(name, start + n)
+        merged = merge_dimension(store.table(name), changes, spec, DRIVING[name][2], start)
+        store.record_key_max(name, start + added)
         store.publish(name, merged)
     return n
 
@@ -154,12 +174,10 @@ def _film_natural(dims: Mapping[str, DataFrame]) -> DataFrame:
     return dims["dim_film"].select("film_key", "film_id", "film_category_id")
 
 
-def refresh_fact(store: Warehouse, src: Sources, day, changed_count: int | None = None) -> int:
-    """Replace the fact rows of the day's changed rentals, rewriting only touched months."""
+def refresh_fact(store: Warehouse, src: Sources, day) -> int:
+    """Replace the fact rows of the day's changed rentals; returns the number of rows built for them."""
     src_after = star_build.sources_as_of(src, day_start(next_day(day)))
-    changed = changed_on(src, "rental", day)
-    n = replace_rental_facts(store, src_after, changed)
-    return n if changed_count is None else changed_count
+    return replace_rental_facts(store, src_after, changed_on(src, "rental", day))
 
 
 def replace_rental_facts(store: Warehouse, src: Sources, rentals: DataFrame) -> int:
@@ -168,81 +186,77 @@ def replace_rental_facts(store: Warehouse, src: Sources, rentals: DataFrame) ->
     Built against the stored dimensions.  A row whose (rental_id, payment_id,
     film_key) was stored keeps its transaction_key; new rows get keys above
     the maximum; stored rows of these rentals not built again are removed.
-    Only the months holding old or new rows are rewritten.  Returns the
-    number of fact rows built.
+    Fact rows lie in the months of their payments, so only the months in which
+    these rentals were paid are read and rewritten.  Returns the number of fact
+    rows built.
     """
-    spark = store.spark
     rentals = rentals.checkpoint(eager=True)
     changed_ids = rentals.select("rental_id").distinct()
-    if changed_ids.limit(1).count() == 0:
+    payments = src["payment"].join(changed_ids, "rental_id", "left_semi").checkpoint(eager=True)
+    months = months_of(payments)
+    if not months:
         return 0
-    new_rows = star_build.fact_rows(src, store.dimensions(), rentals=rentals).checkpoint(eager=True)
+    new_rows = star_build.fact_rows({**src, "payment": payments}, store.dimensions(), rentals=rentals).checkpoint(eager=True)
     n = new_rows.count()
-    fact = store.table("fact_transaction")
-    old = fact.join(changed_ids, "rental_id", "left_semi")
+    stored = store.fact_months(months)
     match = ["rental_id", "payment_id", "film_key"]
-    matched = new_rows.join(old.select(*match, "transaction_key"), match, "left")
+    matched = new_rows.join(stored.join(changed_ids, "rental_id", "left_semi").select(*match, "transaction_key"), match, "left")
     kept = matched.where(F.col("transaction_key").isNotNull())
     start = store.key_start("fact_transaction")
     fresh = assign_surrogate_keys(matched.where(F.col("transaction_key").isNull()).drop("transaction_key"),
-                                  "transaction_key", match, start=start, row_count=n)
+                                  "transaction_key", match, start=start)
     store.record_key_max("fact_transaction", start + n)
-    replacement = FACT_TRANSACTION.conform(kept).unionByName(FACT_TRANSACTION.conform(fresh))
-    touched = (Warehouse.with_partitions(old).select(*PARTITION_COLUMNS)
-               .unionByName(Warehouse.with_partitions(replacement).select(*PARTITION_COLUMNS)).distinct())
-    touched_at = store.staging_location("touched_months")
-    touched.write.parquet(touched_at)
-    touched = spark.read.schema("payment_year int, payment_month int").parquet(touched_at)
-    untouched_rows = (Warehouse.with_partitions(fact)
-                      .join(touched, list(PARTITION_COLUMNS), "left_semi")
-                      .join(changed_ids, "rental_id", "left_anti"))
-    store.replace_fact_months(FACT_TRANSACTION.conform(untouched_rows).unionByName(replacement), touched)
+    others = stored.join(changed_ids, "rental_id", "left_anti")
+    store.replace_fact_months(others.unionByName(FACT_TRANSACTION.conform(kept)).unionByName(FACT_TRANSACTION.conform(fresh)), months)
     return n
 
 
 def daily_refresh(store: Warehouse, src: Sources, day, include_password: bool = False,
-                  ensure: bool = True) -> DataFrame:
+                  ensure: bool = True, validate: bool = True) -> DataFrame:
     """The daily job: customer, store, staff, film, then fact; ``(table_name, changed_rows, action)``.
 
     Each table is persisted before the next step.  Rerunning a day finds the
-    same change counts and leaves the tables as they are.
+    same change counts and leaves the tables as they are.  With ``validate``,
+    repeated or dangling keys afterwards are an error.
     """
     if ensure:
         store.ensure()
-    counts = {r["table_name"]: r["changed_rows"] for r in count_changes(src, day).collect()}  # five rows
     report = []
     for name in ORDER:
-        n = counts[name]
-        if n:
-            if name == "fact_transaction":
-                refresh_fact(store, src, day, n)
-            else:
-                refresh_dimension(store, src, name, day, include_password)
+        n = (refresh_fact(store, src, day) if name == "fact_transaction"
+             else refresh_dimension(store, src, name, day, include_password))
         report.append((name, int(n), "merged" if n else "skipped"))
+    if validate and any(n for _, n, _ in report):
+        verify_star_keys(store.star())
     return store.spark.createDataFrame(report, "table_name string, changed_rows bigint, action string")
 
 
 def backfill(store: Warehouse, src: Sources, first_day, last_day) -> DataFrame:
     """Run :func:`daily_refresh` for each day in order, resuming after the last completed day.
 
-    After each day the report rows are appended to a progress table beside the
-    star; a restarted backfill skips the days found there.
+    The range's changes are collected from the extracts once; each day then
+    takes its slice.  After each day the report rows are appended to a progress
+    table beside the star; a restarted backfill skips the days found there.
+    Keys are checked after the last day.
     """
     spark = store.spark
     progress_at = store.table_location("_backfill_progress")
     schema = "day date, table_name string, changed_rows bigint"
-    try:
-        done = {r[0] for r in spark.read.schema(schema).parquet(progress_at).select("day").distinct().collect()}
-    except Exception:
-        done = set()
+    done = set()
+    if path_exists(spark, progress_at):
+        done = {row[0] for row in spark.read.schema(schema).parquet(progress_at).select("day").distinct().collect()}
     store.ensure()
-    day = as_date(first_day)
-    while day <= as_date(last_day):
-        if day not in done:
-            rows = daily_refresh(store, src, day, ensure=False).collect()
-            spark.createDataFrame([(day, r["table_name"], r["changed_rows"]) for r in rows], schema) \
+    days = [as_date(first_day) + dt.timedelta(days=i) for i in range((as_date(last_day) - as_date(first_day)).days + 1)]
+    todo = [day for day in days if day not in done]
+    if todo:
+        changes = {table: changed_on(src, table, todo[0], todo[-1]).checkpoint(eager=True) for table in VERSIONED}
+        for day in todo:
+            rows = daily_refresh(store, {**src, **changes}, day, ensure=False, validate=False).collect()
+            spark.createDataFrame([(day, r["table_name"], r["changed_rows"]) for r in rows], schema).coalesce(1) \
                 .write.mode("append").parquet(progress_at)
-        day = next_day(day)
+        verify_star_keys(store.star())
+    if not path_exists(spark, progress_at):
+        return spark.createDataFrame([], schema)
     out = spark.read.schema(schema).parquet(progress_at)
     return out.where((F.col("day") >= F.lit(as_date(first_day))) & (F.col("day") <= F.lit(as_date(last_day))))
 
@@ -264,7 +278,7 @@ def append_refresh(store: Warehouse, src: Sources, day) -> DataFrame:
         added = rows.count()
         if added:
             start = store.key_start(spec.name)
-            keyed = assign_surrogate_keys(rows, spec.key, list(spec.natural_key), start=start, row_count=added)
+            keyed = assign_surrogate_keys(rows, spec.key, list(spec.natural_key), start=start)
             store.record_key_max(spec.name, start + added)
             store.append(spec.name, keyed)
         report.append((spec.name, added))
@@ -276,7 +290,7 @@ def append_refresh(store: Warehouse, src: Sources, day) -> DataFrame:
         start = store.key_start("fact_transaction")
         keyed = assign_surrogate_keys(new_rows, "transaction_key", ["rental_id", "payment_id", "film_key",
                                                                     "customer_key", "staff_key", "store_key"],
-                                      start=start, row_count=added)
+                                      start=start)
         store.record_key_max("fact_transaction", start + added)
         store.append("fact_transaction", keyed)
     report.append(("fact_transaction", added))
@@ -367,7 +381,7 @@ def load_star_as_of(spark: SparkSession, src: Sources, store: Warehouse, moment:
 
 def load_dimension_as_of(store: Warehouse, src: Sources, name: str, day) -> None:
     """Store one dimension as built from the sources just before ``day``."""
-    store.ensure()
+    store.reset()
     src_before = star_build.sources_as_of(src, day_start(day))
     builders = {"dim_customer": star_build.build_dim_customer, "dim_store": star_build.build_dim_store,
                 "dim_staff": star_build.build_dim_staff, "dim_film": star_build.build_dim_film}

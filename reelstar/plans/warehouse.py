@@ -41,11 +41,18 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self._generation: str | None = None
+        self._marks: dict[str, int] = {}
 
     # -- names and locations ------------------------------------------------
     @property
     def location(self) -> str:
-        return f"{self.root}/{self.namespace}.db"
+        """Folder of the star's current generation; every reset starts a new one."""
+        if self._generation is None:
+            at = f"{self.root}/{self.namespace}/_generation"
+            self._generation = (self.spark.read.schema("generation string").parquet(at).first()[0]
+                                if path_exists(self.spark, at) else "first")
+        return f"{self.root}/{self.namespace}/{self._generation}"
 
     def table_location(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -64,32 +71,43 @@ class Warehouse:
         return T.StructType(fields)
 
     # -- namespace ------------------------------------------------------------
+    def exists(self) -> bool:
+        """Whether a star has been stored here."""
+        return path_exists(self.spark, self.location)
+
     def reset(self) -> None:
-        """Drop the namespace and its tables from the catalog, then create it empty.
+        """Drop the namespace and create it empty.
 
-        Table data is replaced by the next load's overwrite.
+        The new star gets a folder of its own, so tables, key marks and backfill
+        progress of the old one are out of reach even if the next load fails.
+        The old folder's files stay for whoever manages the storage.
         """
+        self._generation, self._marks = f"star-{uuid.uuid4().hex[:12]}", {}
+        self.spark.createDataFrame([(self._generation,)], "generation string").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{self.root}/{self.namespace}/_generation")
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.namespace}` CASCADE")
-        self.spark.sql(f"CREATE DATABASE `{self.namespace}` LOCATION '{self.location}'")
         self.ensure()
 
     def ensure(self, tables: Iterable[StarTable] = STAR_TABLES) -> None:
         """Create the namespace and the star tables if missing; keep any data.
 
-        Each table is (re)registered at this warehouse's location: the catalog
-        entry is dropped and created again, which leaves the stored files alone,
-        so a new session, or a session that used another root, finds this data.
+        A table registered at another place is registered here instead, which
+        leaves the stored files alone, so a new session, or a session that used
+        another root, finds this data.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{self.location}'")
         for table in tables:
-            partitioned = (f" PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})"
-                           if table is FACT_TRANSACTION else "")
-            if self._registered_location(table.name) not in (None, self.table_location(table.name)):
-                self.spark.sql(f"DROP TABLE {self.qualified(table.name)}")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(table.name)} "
-                f"({_ddl(self.stored_schema(table).fields)}) USING parquet{partitioned} "
-                f"LOCATION '{self.table_location(table.name)}'")
+            if self._registered_location(table.name) != self.table_location(table.name):
+                self._register(table)
+
+    def _register(self, table: StarTable) -> None:
+        """Enter a table and the partitions stored for it in the catalog."""
+        partitioned = f" PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})" if table is FACT_TRANSACTION else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table.name)}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(table.name)} ({_ddl(self.stored_schema(table).fields)}) "
+                       f"USING parquet{partitioned} LOCATION '{self.table_location(table.name)}'")
+        if partitioned and path_exists(self.spark, self.table_location(table.name)):
+            self.spark.catalog.recoverPartitions(self.qualified(table.name))
 
     def _registered_location(self, name: str) -> str | None:
         if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
@@ -130,53 +148,56 @@ class Warehouse:
         return (fact.withColumn("payment_year", year_of("payment_date"))
                 .withColumn("payment_month", month_of("payment_date")))
 
-    def _stored_rows(self, spec: StarTable, df: DataFrame) -> DataFrame:
+    def _write(self, name: str, df: DataFrame, mode: str, partitions: str = "static") -> None:
+        """Store rows; ``partitions`` says what an overwrite replaces, whatever the session's setting.
+
+        The fact is dealt by month, and a month larger than a task should hold
+        is split over several files.
+        """
+        spec = BY_NAME[name]
         rows = spec.conform(df)
+        writer = rows.write
         if spec is FACT_TRANSACTION:
-            rows = (self.with_partitions(rows)
-                    .repartition(*PARTITION_COLUMNS)
-                    .sortWithinPartitions(*PARTITION_COLUMNS, "rental_id"))
-        return rows
+            writer = (self.with_partitions(rows).hint("rebalance", *PARTITION_COLUMNS)
+                      .sortWithinPartitions(*PARTITION_COLUMNS, "rental_id").write.partitionBy(*PARTITION_COLUMNS))
+        writer.mode(mode).option("partitionOverwriteMode", partitions).parquet(self.table_location(name))
+        self._register(spec)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a table with ``df``, which must not read the table itself."""
-        spec = BY_NAME[name]
-        rows = self._stored_rows(spec, df)
-        # Static overwrite of the whole table: partitions absent from ``df`` go too.
-        key = "spark.sql.sources.partitionOverwriteMode"
-        mode = self.spark.conf.get(key)
-        self.spark.conf.set(key, "static")
-        try:
-            rows.write.mode("overwrite").insertInto(self.qualified(name))
-        finally:
-            self.spark.conf.set(key, mode)
-        self.spark.catalog.refreshTable(self.qualified(name))
+        self._write(name, df, "overwrite")
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table (they may read it: appends never delete)."""
-        rows = self._stored_rows(BY_NAME[name], df)
-        rows.write.mode("append").insertInto(self.qualified(name))
-        self.spark.catalog.refreshTable(self.qualified(name))
+        self._write(name, df, "append")
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write rows aside and read them back: they no longer depend on the stored tables."""
+        staged_at = self.staging_location(name)
+        df.write.mode("errorifexists").parquet(staged_at)
+        return self.spark.read.schema(df.schema).parquet(staged_at)
 
     def publish(self, name: str, df: DataFrame) -> None:
         """Replace a table with ``df`` that may read it: stage, then overwrite from the stage."""
-        spec = BY_NAME[name]
-        staged_at = self.staging_location(name)
-        spec.conform(df).write.mode("errorifexists").parquet(staged_at)
-        staged = self.spark.read.schema(spec.schema).parquet(staged_at)
-        self.overwrite(name, staged)
+        self.overwrite(name, self.stage(name, BY_NAME[name].conform(df)))
+
+    def fact_months(self, months: Iterable[tuple[int, int]]) -> DataFrame:
+        """The stored fact rows of some (year, month) partitions; other folders are not read."""
+        chosen = " OR ".join(f"payment_year = {year} AND payment_month = {month}" for year, month in months) or "false"
+        if not path_exists(self.spark, self.table_location("fact_transaction")):
+            return self.table("fact_transaction")
+        stored = self.spark.read.schema(self.stored_schema(FACT_TRANSACTION)).parquet(self.table_location("fact_transaction"))
+        return stored.where(chosen).select(*FACT_TRANSACTION.column_names)
 
-    def replace_fact_months(self, new_rows: DataFrame, touched_months: DataFrame) -> None:
-        """Rewrite only the fact months in ``touched_months`` with ``new_rows``.
+    def replace_fact_months(self, new_rows: DataFrame, months: Iterable[tuple[int, int]]) -> None:
+        """Rewrite only the given (year, month) partitions of the fact with ``new_rows``.
 
         ``new_rows`` holds the complete new content of those months (it may read
         the fact; it is staged first).  Months left without rows are cleared.
         """
-        staged_at = self.staging_location("fact_transaction")
-        FACT_TRANSACTION.conform(new_rows).write.mode("errorifexists").parquet(staged_at)
-        staged = self.spark.read.schema(FACT_TRANSACTION.schema).parquet(staged_at)
-        replace_months(self.spark, self.qualified("fact_transaction"), self._stored_rows(FACT_TRANSACTION, staged),
-                       touched_months)
+        staged = self.stage("fact_transaction", FACT_TRANSACTION.conform(new_rows))
+        self._write("fact_transaction", staged, "overwrite", "dynamic")
+        clear_months(self.spark, self.qualified("fact_transaction"), self.with_partitions(staged), months)
 
     # -- surrogate key high-water marks -------------------------------------
     def _mark_location(self, name: str) -> str:
@@ -189,14 +210,17 @@ class Warehouse:
         scanned.  Marks are written before the rows they cover, so after a
         failure a mark can be ahead of the table (a gap in keys), never behind.
         """
-        at = self._mark_location(name)
-        if path_exists(self.spark, at):
-            return int(self.spark.read.schema("max_key bigint").parquet(at).first()[0])
-        return int(self.table(name).agg(F.max(BY_NAME[name].key)).first()[0] or 0)
+        if name not in self._marks:
+            at = self._mark_location(name)
+            stored = (self.spark.read.schema("max_key bigint").parquet(at) if path_exists(self.spark, at)
+                      else self.table(name).agg(F.max(BY_NAME[name].key)))
+            self._marks[name] = int(stored.first()[0] or 0)
+        return self._marks[name]
 
     def record_key_max(self, name: str, max_key: int) -> None:
         self.spark.createDataFrame([(int(max_key),)], "max_key bigint").coalesce(1) \
             .write.mode("overwrite").parquet(self._mark_location(name))
+        self._marks[name] = int(max_key)
 
     QUARANTINE = "quarantine_rentals"
 
@@ -283,17 +307,12 @@ def cascade_delete_customers(warehouse: Warehouse, customer_ids: list[int]) -> D
     before_dim, before_fact = dim.count(), warehouse.table("fact_transaction").count()
     if removed:
         # Stage the doomed keys: the rewrites below replace the dimension they come from.
-        keys_at = warehouse.staging_location("deleted_customer_keys")
-        removed_keys.write.parquet(keys_at)
-        keys = spark.read.schema("customer_key bigint").parquet(keys_at)
+        keys = warehouse.stage("deleted_customer_keys", removed_keys)
         warehouse.publish("dim_customer", warehouse.table("dim_customer").join(keys, "customer_key", "left_anti"))
         # Only the months holding the deleted customers' facts are rewritten.
-        fact = Warehouse.with_partitions(warehouse.table("fact_transaction"))
-        months_at = warehouse.staging_location("deleted_customer_months")
-        fact.join(keys, "customer_key", "left_semi").select(*PARTITION_COLUMNS).distinct().write.parquet(months_at)
-        months = spark.read.schema("payment_year int, payment_month int").parquet(months_at)
-        kept = fact.join(months, list(PARTITION_COLUMNS), "left_semi").join(keys, "customer_key", "left_anti")
-        warehouse.replace_fact_months(FACT_TRANSACTION.conform(kept), months)
+        gone = warehouse.table("fact_transaction").join(keys, "customer_key", "left_semi")
+        months = months_of(gone)
+        warehouse.replace_fact_months(warehouse.fact_months(months).join(keys, "customer_key", "left_anti"), months)
     after_dim, after_fact = warehouse.table("dim_customer").count(), warehouse.table("fact_transaction").count()
     return spark.createDataFrame(
         [("dim_customer", before_dim - after_dim, after_dim),
@@ -301,20 +320,16 @@ def cascade_delete_customers(warehouse: Warehouse, customer_ids: list[int]) -> D
         "table_name string, rows_deleted bigint, rows_remaining bigint")
 
 
-def replace_months(spark: SparkSession, qualified: str, rows: DataFrame, touched_months: DataFrame) -> None:
-    """Dynamic overwrite of the (year, month) partitions present in ``rows``; the
-    other ``touched_months`` get a static overwrite with no rows, which clears them."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    mode = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        rows.write.mode("overwrite").insertInto(qualified)
-    finally:
-        spark.conf.set(key, mode)
-    filled = {(r[0], r[1]) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()}
-    # Touched months are a handful of (year, month) pairs, never one per row.
-    emptied = [(int(r[0]), int(r[1])) for r in touched_months.select(*PARTITION_COLUMNS).distinct().collect()
-               if (r[0], r[1]) not in filled]
+def months_of(fact: DataFrame) -> list[tuple[int, int]]:
+    """The (year, month) pairs in which fact rows were paid: one per month, however many rows."""
+    rows = Warehouse.with_partitions(fact).select(*PARTITION_COLUMNS).distinct().collect()
+    return sorted((int(row[0]), int(row[1])) for row in rows)
+
+
+def clear_months(spark: SparkSession, qualified: str, rows: DataFrame, months: Iterable[tuple[int, int]]) -> None:
+    """Empty those of ``months`` that have nothing in ``rows``: a static overwrite with no rows."""
+    filled = {(row[0], row[1]) for row in rows.select(*PARTITION_COLUMNS).distinct().collect()}
+    emptied = [month for month in months if month not in filled]
     if emptied:
         view = f"_no_fact_rows_{uuid.uuid4().hex[:8]}"
         spark.createDataFrame([], FACT_TRANSACTION.schema).createOrReplaceTempView(view)
@@ -328,44 +343,54 @@ def replace_months(spark: SparkSession, qualified: str, rows: DataFrame, touched
     spark.catalog.refreshTable(qualified)
 
 
-def export_fact_partitioned(spark: SparkSession, fact: DataFrame, path: str,
-                            previous: DataFrame | None = None) -> DataFrame:
+def export_fact_partitioned(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
     """Write the fact as Parquet folders by payment year and month.
 
-    With ``previous`` (the fact as last exported), only months whose rows
-    differ are rewritten (dynamic partition overwrite), and months left with
-    no rows are removed by a static overwrite with no rows.  Returns one row per
-    folder present afterwards, read back from the files.
+    If ``path`` holds an earlier export, only months whose rows differ are
+    rewritten, and months left without rows are removed.  Surrogate keys of the
+    fact are renumbered by every build, so they do not count as a difference.
+    Returns one row per folder present afterwards, read back from the files.
     """
+    table = Warehouse.stored_schema(FACT_TRANSACTION)
     rows = Warehouse.with_partitions(FACT_TRANSACTION.conform(fact))
-    schema = Warehouse.stored_schema(FACT_TRANSACTION)
-    if previous is None:
-        (rows.repartition(*PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, "rental_id")
-         .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path))
+    if not path_exists(spark, path):
+        (rows.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, "rental_id")
+         .write.partitionBy(*PARTITION_COLUMNS).parquet(path))
     else:
-        old = Warehouse.with_partitions(FACT_TRANSACTION.conform(previous))
-        changed = (rows.exceptAll(old).unionByName(old.exceptAll(rows))
-                   .select(*PARTITION_COLUMNS).distinct())
-        changed_at = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-        changed.write.parquet(f"{changed_at}/months")
-        months = spark.read.schema("payment_year int, payment_month int").parquet(f"{changed_at}/months")
-        rows.join(months, list(PARTITION_COLUMNS), "left_semi").write.parquet(f"{changed_at}/rows")
-        staged = spark.read.schema(schema).parquet(f"{changed_at}/rows").select(*schema.fieldNames())
-        table = f"`reelstar_exports`.`fact_{uuid.uuid4().hex[:12]}`"
-        spark.sql("CREATE DATABASE IF NOT EXISTS `reelstar_exports`")
-        spark.sql(f"CREATE TABLE {table} ({_ddl(schema.fields)}) USING parquet "
-                  f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{path}'")
-        try:
-            replace_months(spark, table, staged.repartition(*PARTITION_COLUMNS)
-                           .sortWithinPartitions(*PARTITION_COLUMNS, "rental_id"), months)
-        finally:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-    exported = spark.read.schema(Warehouse.stored_schema(FACT_TRANSACTION)).parquet(path)
+        stored = spark.read.schema(table).parquet(path)
+        months = changed_months(rows, stored)
+        if months:
+            chosen = " OR ".join(f"payment_year = {year} AND payment_month = {month}" for year, month in months)
+            changed = rows.where(chosen)
+            (changed.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, "rental_id")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(path))
+            name = f"`reelstar_exports`.`fact_{uuid.uuid4().hex[:12]}`"
+            spark.sql("CREATE DATABASE IF NOT EXISTS `reelstar_exports`")
+            spark.sql(f"CREATE TABLE {name} ({_ddl(table.fields)}) USING parquet "
+                      f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{path}'")
+            try:
+                spark.catalog.recoverPartitions(name)
+                clear_months(spark, name, changed, months)
+            finally:
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+    exported = spark.read.schema(table).parquet(path)
     return (exported.groupBy(*PARTITION_COLUMNS)
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.sum("payment_amount").cast("decimal(15,2)").alias("total_amount")))
 
 
+def changed_months(rows: DataFrame, stored: DataFrame) -> list[tuple[int, int]]:
+    """Months whose fact rows differ, compared by count and a sum of row hashes without the surrogate key."""
+    columns = [c for c in FACT_TRANSACTION.column_names if c != "transaction_key"]
+
+    def digest(fact: DataFrame, name: str) -> DataFrame:
+        total = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+        return fact.groupBy(*PARTITION_COLUMNS).agg(F.struct(F.count(F.lit(1)), total).alias(name))
+
+    both = digest(rows, "new").join(digest(stored, "old"), list(PARTITION_COLUMNS), "full_outer")
+    return sorted((row[0], row[1]) for row in both.where("NOT (new <=> old)").select(*PARTITION_COLUMNS).collect())
+
+
 # Expected-result SQL (DuckDB dialect): the stored row counts of a full load, and the
 # per-month folders of the exported fact.
 def _star_sql() -> str:

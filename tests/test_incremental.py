@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstar.functions.columns import day_start
+from reelstar import jobs
 from reelstar.plans import incremental, star
 from reelstar.plans.warehouse import Warehouse
 from reelstar.sources.extracts import read_sources
@@ -85,13 +86,53 @@ def test_append_twice_multiplies(spark, src, scratch_dir):
 
 
 def test_backfill_resumes(spark, src, scratch_dir):
+    first_day, last_day = dt.date(2024, 6, 14), dt.date(2024, 6, 16)
     store = _store(spark, scratch_dir)
-    incremental.load_star_as_of(spark, src, store, dt.date(2024, 6, 14))
-    first = incremental.backfill(store, src, "2024-06-14", "2024-06-15").collect()
-    again = incremental.backfill(store, src, "2024-06-14", "2024-06-16").collect()
-    assert len(first) == 10 and len(again) == 15
-    days = {r["day"] for r in again}
-    assert days == {dt.date(2024, 6, 14), dt.date(2024, 6, 15), dt.date(2024, 6, 16)}
+    incremental.load_star_as_of(spark, src, store, first_day)
+    keys = {r[0]: r[1] for r in store.table("dim_customer").select("customer_id", "customer_key").collect()}
+    first = incremental.backfill(store, src, first_day, "2024-06-15").collect()
+    again = incremental.backfill(store, src, first_day, last_day).collect()
+    assert len(first) == 10 and len(again) == 15 and set(first) < set(again)
+    for day in (first_day, dt.date(2024, 6, 15), last_day):
+        counted = {r["table_name"]: r["changed_rows"] for r in incremental.count_changes(src, day).collect()}
+        assert {r["table_name"]: r["changed_rows"] for r in again if r["day"] == day} == counted
+    after = star.sources_as_of(src, day_start(last_day + dt.timedelta(days=1)))
+    for name, build, key in (("dim_customer", star.dim_customer_rows, "customer_key"),
+                             ("dim_staff", star.dim_staff_rows, "staff_key"), ("dim_film", star.dim_film_rows, "film_key")):
+        assert _rows(store.table(name), [key]) == _rows(build(after)), name
+    kept = {r[0]: r[1] for r in store.table("dim_customer").select("customer_id", "customer_key").collect()}
+    assert all(kept[customer] == key for customer, key in keys.items())
+    changed = incremental.changed_on(src, "rental", first_day, last_day).select("rental_id").distinct()
+    dims = star.build_dimensions(after)
+    rebuilt = incremental._fact_natural({**dims, "fact_transaction": star.fact_rows(after, dims)})
+    assert _rows(incremental._fact_natural(store.star()).join(changed, "rental_id", "left_semi")) == \
+        _rows(rebuilt.join(changed, "rental_id", "left_semi"))
+
+
+def test_store_joins_when_its_manager_appears(spark, src, scratch_dir):
+    manager = src["store"].join(src["staff"], F.col("manager_staff_id") == F.col("staff_id")).select("staff_id", "manager_staff_id").first()[0]
+    # The manager's row is made to appear first on the day; the store's own row is older.
+    late = F.when(F.col("staff_id") == manager, F.lit(f"{DAY} 09:00:00").cast("timestamp_ntz")).otherwise(F.col("last_update"))
+    old = F.lit("2023-01-02 00:00:00").cast("timestamp_ntz")
+    edited = {**src, "staff": src["staff"].withColumn("last_update", late), "store": src["store"].withColumn("last_update", old)}
+    store = _store(spark, scratch_dir)
+    incremental.load_star_as_of(spark, edited, store, DAY)
+    before = store.table("dim_store").count()
+    report = {r["table_name"]: r["changed_rows"] for r in incremental.daily_refresh(store, edited, DAY).collect()}
+    after = star.sources_as_of(edited, day_start(DAY + dt.timedelta(days=1)))
+    assert store.table("dim_store").count() == star.dim_store_rows(after).count() > before
+    day = F.to_date("rental_last_update") == F.lit(DAY)
+    assert store.table("fact_transaction").where(day).count() == report["fact_transaction"]
+
+
+@pytest.mark.parametrize("name,job", [("customer", jobs.refresh_dim_customer), ("store", jobs.refresh_dim_store),
+                                      ("staff", jobs.refresh_dim_staff), ("film", jobs.refresh_dim_film)])
+def test_two_days_in_one_warehouse_repeat_no_key(spark, small_dir, scratch_dir, name, job):
+    root = f"{scratch_dir}/wh-{uuid.uuid4().hex[:8]}"
+    first = {r[f"{name}_key"] for r in job(spark, small_dir, "2023-07-01", root).collect()}
+    rows = job(spark, small_dir, DAY, root)
+    keys = [r[f"{name}_key"] for r in rows.collect()]
+    assert len(keys) == len(set(keys)) and first <= set(keys)
 
 
 def test_empty_day_skips(spark, src, scratch_dir):

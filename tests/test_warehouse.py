@@ -5,6 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from reelstar import jobs
 from reelstar.plans import quality, star
 from reelstar.plans.star_schema import FACT_TRANSACTION
 from reelstar.plans.warehouse import (Warehouse, cascade_delete_customers, export_fact_partitioned, full_load,
@@ -97,10 +98,9 @@ def test_export_replaces_only_changed_months(spark, src, scratch_dir):
               .withColumn("payment_amount", F.when(month_of == F.struct(F.lit(changed[0]), F.lit(changed[1])),
                                                    F.col("payment_amount") + F.lit(1)).otherwise(
                   F.col("payment_amount")).cast("decimal(5,2)")))
-    second = {(r[0], r[1]): r[2] for r in export_fact_partitioned(spark, edited, path, previous=fact).collect()}
+    second = {(r[0], r[1]): r[2] for r in export_fact_partitioned(spark, edited, path).collect()}
     assert gone not in second
-    assert not os.path.exists(f"{path}/payment_year={gone[0]}/payment_month={gone[1]}") or \
-        not [f for f in os.listdir(f"{path}/payment_year={gone[0]}/payment_month={gone[1]}") if f.endswith(".parquet")]
+    assert not os.path.exists(f"{path}/payment_year={gone[0]}/payment_month={gone[1]}")
     for month in months[2:]:
         assert sorted(os.listdir(f"{path}/payment_year={month[0]}/payment_month={month[1]}")) == stamps[month]
     assert sum(second.values()) == edited.count()
@@ -131,3 +131,76 @@ def test_quality_oracles(spark, small_dir, odd_dir, which):
     assert_same(quality.quarantine_unloaded_rentals(s, dims), d, quality.QUARANTINE_UNLOADED_RENTALS_SQL)
     assert_same(load_source_extracts(s), d, extracts.LOAD_SOURCE_EXTRACTS_SQL)
     assert_same(profile_source_tables(s), d, extracts.PROFILE_SOURCE_TABLES_SQL)
+
+
+def test_export_again_after_one_rental_is_gone(spark, src, scratch_dir):
+    path = f"{scratch_dir}/export-{uuid.uuid4().hex[:8]}"
+    fact = star.build_fact_transaction(src).checkpoint()
+    export_fact_partitioned(spark, fact, path)
+    before = {folder: sorted(files) for folder, _, files in os.walk(path) if "payment_month=" in folder}
+    gone = fact.first()
+    paid = {(r[0].year, r[0].month) for r in fact.where(F.col("rental_id") == gone["rental_id"]).select("payment_date").collect()}
+    # A rebuilt fact numbers its rows anew.
+    rest = fact.where(F.col("rental_id") != gone["rental_id"]).withColumn("transaction_key", F.col("transaction_key") + 7)
+    export_fact_partitioned(spark, rest, path)
+    after = {folder: sorted(files) for folder, _, files in os.walk(path) if "payment_month=" in folder}
+    changed = {folder for folder in before if before[folder] != after.get(folder)}
+    assert changed == {f"{path}/payment_year={year}/payment_month={month}" for year, month in paid}
+
+
+def test_reset_hides_the_old_star_and_its_keys(spark, src, scratch_dir):
+    store = Warehouse(spark, f"{scratch_dir}/wh-{uuid.uuid4().hex[:8]}", f"star_{uuid.uuid4().hex[:6]}")
+    full_load(spark, src, store, quarantine=False)
+    assert store.key_start("fact_transaction") == store.table("fact_transaction").count() > 0
+    broken = {**src, "payment": src["payment"].withColumn("payment_date", F.lit(None).cast("timestamp_ntz"))}
+    with pytest.raises(quality.StarCheckFailed):
+        full_load(spark, broken, store)
+    later = Warehouse(spark, store.root, store.namespace)
+    assert later.table("fact_transaction").count() == 0
+    assert later.key_start("fact_transaction") == 0
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_load_leaves_the_session_alone(spark, src, scratch_dir, mode):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        store = Warehouse(spark, f"{scratch_dir}/wh-{uuid.uuid4().hex[:8]}", f"star_{uuid.uuid4().hex[:6]}")
+        first = sorted(map(tuple, full_load(spark, src, store, quarantine=False).collect()))
+        assert spark.conf.get(key) == mode
+        fewer = {**src, "payment": src["payment"].where("payment_date < '2024-01-01'")}
+        store.overwrite("fact_transaction", star.build_fact_transaction(fewer, store.dimensions()))
+        assert store.table("fact_transaction").where("payment_date >= '2024-01-01'").count() == 0
+        assert sorted(map(tuple, full_load(spark, src, store, quarantine=False).collect())) == first
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_a_large_month_is_split(spark, scratch_dir):
+    store = Warehouse(spark, f"{scratch_dir}/wh-{uuid.uuid4().hex[:8]}", f"star_{uuid.uuid4().hex[:6]}")
+    store.ensure()
+    paid = F.lit("2024-05-03 10:00:00").cast("timestamp_ntz")
+    rows = spark.range(200_000).select(F.col("id").alias("transaction_key"), F.col("id").alias("rental_id"),
+                                       F.col("id").alias("payment_id"), paid.alias("payment_date"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        store.overwrite("fact_transaction", rows)
+    finally:
+        spark.conf.set(size, before)
+    folder = f"{store.table_location('fact_transaction')}/payment_year=2024/payment_month=5"
+    assert len([name for name in os.listdir(folder) if name.endswith(".parquet")]) > 1
+    assert store.table("fact_transaction").count() == 200_000
+
+
+def test_jobs_work_on_the_stored_star(spark, small_dir, scratch_dir):
+    root = f"{scratch_dir}/wh-{uuid.uuid4().hex[:8]}"
+    first = {r["table_name"]: r for r in jobs.cascade_delete_customer(spark, small_dir, [1], root).collect()}
+    again = {r["table_name"]: r for r in jobs.cascade_delete_customer(spark, small_dir, [1], root).collect()}
+    assert first["dim_customer"]["rows_deleted"] == 1 and first["fact_transaction"]["rows_deleted"] > 0
+    assert all(row["rows_deleted"] == 0 for row in again.values())
+    files = sorted(os.walk(root))
+    assert jobs.preview_table(spark, small_dir, warehouse_root=root).count() == 5
+    assert sorted(os.walk(root)) == files
