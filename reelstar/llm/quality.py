@@ -60,11 +60,9 @@ def features(texts: pa.Array) -> np.ndarray:
     pairs = np.sqrt(pairs.reshape(len(texts), n * n) / np.maximum(1, np.diff(offsets) - 1)[:, None])
     words = hash_words(texts, SPACED)
     counts = np.diff(words.bounds)
-    again = np.zeros(len(words.hashes) + 1, np.int64)
-    again[1:-1] = np.cumsum(words.hashes[1:] == words.hashes[:-1])
-    again[-1:] = again[-2:-1]
-    ends = np.maximum(words.bounds[1:] - 1, words.bounds[:-1])
-    repeated = (again[ends] - again[np.minimum(words.bounds[:-1], len(again) - 1)]) / np.maximum(1, counts)
+    again = np.concatenate([[0], np.cumsum(words.hashes[1:] == words.hashes[:-1])])
+    last = np.minimum(np.maximum(words.bounds[1:] - 1, words.bounds[:-1]), len(again) - 1)
+    repeated = (again[last] - again[np.minimum(words.bounds[:-1], len(again) - 1)]) / np.maximum(1, counts)
     mean = np.log1p(np.diff(offsets) / np.maximum(1, counts))
     return np.column_stack([pairs, repeated, mean, _distinct_share(words, 1), _distinct_share(words, 3)]).astype(np.float32)
 
