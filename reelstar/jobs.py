@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstar.functions.columns import day_start
 from reelstar.ml import features as ml_features
 from reelstar.ml import models
-from reelstar.plans import approx, incremental, quality, reports, star
+from reelstar.plans import approx, customers, incremental, quality, reports, star
 from reelstar.plans.star_schema import STAR_TABLES
 from reelstar.sources import jdbc
 from reelstar.plans.warehouse import Warehouse, cascade_delete_customers, full_load, preview
@@ -237,6 +237,14 @@ def reconcile_category_revenue(spark: SparkSession, source_dir: str) -> DataFram
     return reports.reconcile_category_revenue(star.star_for_reports(src), src)
 
 
+def build_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.build_customer_history(_src(spark, source_dir))
+
+
+def customer_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_balances(_src(spark, source_dir))
+
+
 # -- daily loads ---------------------------------------------------------------
 
 DEFAULT_DAY = dt.date(2024, 6, 15)
@@ -309,6 +317,20 @@ def backfill_daily_refreshes(spark: SparkSession, source_dir: str, first_day: dt
     return incremental.backfill(store, src, first_day, last_day)
 
 
+def check_star_keys(spark: SparkSession, source_dir: str, first_day: dt.date | str = dt.date(2024, 6, 15),
+                    last_day: dt.date | str = dt.date(2024, 6, 16), warehouse_root: str | None = None) -> DataFrame:
+    """Merge each day in order and report the star's keys after it; a merge that breaks one fails."""
+    src = _src(spark, source_dir)
+    store = _star_as_of(spark, src, warehouse_root, first_day)
+    day, found = incremental.as_date(first_day), []
+    while day <= incremental.as_date(last_day):
+        incremental.daily_refresh(store, src, day)
+        found += [(day, *row) for row in quality.star_key_violations(store.star()).collect()]  # nine rows a day
+        day = incremental.next_day(day)
+    return spark.createDataFrame(found, "day date, table_name string, column_name string, rule string, "
+                                        "rows_checked bigint, violations bigint")
+
+
 def check_key_updates(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY) -> DataFrame:
     return incremental.check_key_updates(_src(spark, source_dir), day)
 

@@ -67,23 +67,37 @@ def require_clean_columns(star: Mapping[str, DataFrame]) -> None:
         raise StarCheckFailed("; ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in bad))
 
 
-def verify_star_keys(star: Mapping[str, DataFrame]) -> None:
-    """Surrogate keys are unique and every fact key names exactly one dimension row.
+#: Dimension and key of each reference in the fact.
+FACT_REFERENCES = (("dim_customer", "customer_key"), ("dim_staff", "staff_key"), ("dim_film", "film_key"), ("dim_store", "store_key"))
+
+
+def star_key_violations(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Nine rows, one for each primary and foreign key of the star: rows checked and rows that break the rule.
 
-    All nine checks are branches of one union, so they run as one job.
+    A primary key is broken by a null or a value that several rows share, a
+    foreign key by a null or a value without a dimension row. Rows are counted
+    per value before any join.
     """
-    checks = []
+    parts = []
     for spec in STAR_TABLES:
-        repeated = star[spec.name].groupBy(spec.key).count().where(F.col("count") > 1)
-        checks.append(repeated.agg(F.count(F.lit(1)).alias("n"))
-                      .select(F.lit(f"{spec.name}.{spec.key} repeats").alias("problem"), "n"))
-    fact = star["fact_transaction"]
-    for dim, key in (("dim_customer", "customer_key"), ("dim_staff", "staff_key"),
-                     ("dim_film", "film_key"), ("dim_store", "store_key")):
-        dangling = fact.groupBy(key).count().join(star[dim].select(key), key, "left_anti")
-        checks.append(dangling.agg(F.count(F.lit(1)).alias("n"))
-                      .select(F.lit(f"fact_transaction.{key} names no {dim} row").alias("problem"), "n"))
-    problems = [r["problem"] for r in _union_all(checks).collect() if r["n"]]  # nine rows
+        values = star[spec.name].groupBy(F.col(spec.key).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append((spec.name, spec.key, "primary_key", values, F.col("value").isNull() | (F.col("n") > 1)))
+    for dim, key in FACT_REFERENCES:
+        known = star[dim].select(F.col(key).alias("value")).distinct().withColumn("known", F.lit(True))
+        values = star["fact_transaction"].groupBy(F.col(key).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(("fact_transaction", key, "foreign_key", values.join(known, "value", "left"), F.col("known").isNull()))
+    return _union_all([
+        values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows_checked"),
+                   F.coalesce(F.sum(F.when(broken, F.col("n"))), F.lit(0)).alias("violations"))
+        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
+                "rows_checked", "violations")
+        for table, column, rule, values, broken in parts])
+
+
+def verify_star_keys(star: Mapping[str, DataFrame]) -> None:
+    """Surrogate keys are unique and every fact key names exactly one dimension row, or the load fails."""
+    problems = [f"{r['table_name']}.{r['column_name']} {r['rule']}: {r['violations']}"
+                for r in star_key_violations(star).where("violations > 0").collect()]
     if problems:
         raise StarCheckFailed("; ".join(problems))
 
