@@ -26,9 +26,15 @@ PERCENT = 85
 #: Counters in the frequency table that orders the n-grams; its size is fixed.
 COUNTERS = 1 << 20
 _SLICES = 16
-#: Longest extension of a prefix, and n-grams compared in the time of one candidate.
-MOST_MATCHES = 8
-VERIFY_COST = 20
+#: Matches that a longer prefix may ask for.
+MATCHES = (1, 2, 4, 8, 16, 32)
+#: Other documents in which a rare n-gram is expected, and the cost of comparing
+#: one more prefix n-gram, in n-grams of a whole set that is read to verify a candidate.
+RARE_PARTNERS = 0.25
+PREFIX_COST = 3
+#: Longs of a set's parity sketch: each n-gram flips one bit, so two sketches
+#: differ in no more bits than the sets differ in n-grams.
+_PARITY = ("p0", "p1", "p2", "p3")
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,26 +102,39 @@ def _profiles(docs: DataFrame, size: int, percent: int, frequencies: np.ndarray)
             text, grams, often = text[new], grams[new], often[new]
             starts = np.searchsorted(text, np.arange(part.num_rows + 1))
             counts = np.diff(starts)
-            cost = np.concatenate([[0], np.cumsum(often, dtype=np.float64)])
+            met = np.concatenate([[0], np.cumsum(often + RARE_PARTNERS, dtype=np.float64)])
             spare, needed = counts - -(-counts * percent // 100), -(-counts * percent // 100)
             matches, least = np.minimum(counts, 1), np.full(len(counts), np.inf)
-            for wanted in range(1, MOST_MATCHES + 1):
-                candidates = cost[np.minimum(starts[:-1] + spare + wanted, starts[1:])] - cost[starts[:-1]]
-                price = candidates * (1 + VERIFY_COST / wanted)
+            for wanted in MATCHES:
+                # Whoever shares ``wanted`` n-grams of the prefix is met so many times.
+                candidates = (met[np.minimum(starts[:-1] + spare + wanted, starts[1:])] - met[starts[:-1]]) / wanted
+                price = PREFIX_COST * (spare + wanted) + candidates * 2 * counts
                 better = (price < least) & (wanted <= needed)
                 matches[better], least[better] = wanted, price[better]
             prefix = np.arange(len(text)) - starts[text] < (spare + matches)[text]
             ends = np.concatenate([[0], np.cumsum(prefix)])[starts].astype(np.int32)
             sums = [np.concatenate([[0], np.cumsum(values)]).astype(np.uint64)
                     for values in (grams, mixed(grams ^ np.uint64(0x5DEECE66D)))]
+            slots = text * 64 * len(_PARITY) + (grams & np.uint64(64 * len(_PARITY) - 1)).astype(np.int64)
+            odd = np.bincount(slots, minlength=part.num_rows * 64 * len(_PARITY)).astype(np.uint8) & 1
+            parity = np.packbits(odd, bitorder="little").view(np.int64).reshape(part.num_rows, -1)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(counts, pa.int64()),
+                [part.column(0), pa.array(counts, pa.int64()), *(pa.array(column) for column in parity.T.copy()),
                  *(pa.array((total[starts[1:]] - total[starts[:-1]]).view(np.int64)) for total in sums),
                  pa.array(matches, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[prefix].view(np.int64)))],
-                names=["id", "n_shingles", "digest_a", "digest_b", "matches", "prefix"])
+                names=["id", "n_shingles", *_PARITY, "digest_a", "digest_b", "matches", "prefix"])
 
-    return docs.mapInArrow(run, "id long, n_shingles long, digest_a long, digest_b long, matches int, prefix array<long>")
+    sketch = ", ".join(f"{name} long" for name in _PARITY)
+    return docs.mapInArrow(
+        run, f"id long, n_shingles long, {sketch}, digest_a long, digest_b long, matches int, prefix array<long>")
+
+
+def _may_be_similar(a: str, b: str, percent: int) -> str:
+    """False only for sets that differ too much, judged by their sizes and parity sketches."""
+    differ = " + ".join(f"bit_count({a}{name} ^ {b}{name})" for name in _PARITY)
+    return (f"100 * least({a}n, {b}n) >= {percent} * greatest({a}n, {b}n) "
+            f"AND (100 + {percent}) * ({differ}) <= (100 - {percent}) * ({a}n + {b}n)")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -157,42 +176,44 @@ def group_similar(docs: DataFrame, gram_words: int = GRAM_WORDS, percent: int =
     it has no links). Ids must be long; rows that repeat an id are one node.
 
     Equal sets are collapsed before any pairs are made. A first pass compares
-    neighbours that share an n-gram of their prefixes; a second one compares all
-    remaining pairs across the groups found so far, so links inside a large
-    group of near copies are not spelled out, and none between groups is lost.
+    the documents that share an n-gram of their prefixes with the most central
+    one of them only; a second one compares all remaining pairs across the
+    groups found so far. So links inside a large group of near copies are not
+    spelled out, and none between groups is lost.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = materialise(_profiles(rows, gram_words, percent, _frequencies(_count_grams(rows, gram_words))), "profiles")
+    full = _profiles(rows, gram_words, percent, _frequencies(_count_grams(rows, gram_words)))
+    profiles = materialise(full.drop("matches", "prefix"), "profiles")
     key = ["n_shingles", "digest_a", "digest_b"]
     classes = materialise(profiles.where("n_shingles > 0").groupBy(*key)
-                          .agg(F.min(F.struct("id", "matches", "prefix")).alias("first"))
-                          .select(*key, "first.*"), "ngram-classes")
-
-    # Neighbours by size in the list of each prefix n-gram; lists of one document are dropped.
-    posts = classes.select(F.explode("prefix").alias("gram"), "id", F.col("n_shingles").alias("n"), "matches")
-    line = "(PARTITION BY gram ORDER BY n, id)"
-    posts = materialise(
-        posts.selectExpr("*", f"lag(struct(id, n, matches)) OVER {line} AS before", f"lead(id) OVER {line} AS after")
-        .where("before IS NOT NULL OR after IS NOT NULL").drop("after"), "shared-ngrams")
-    near = (posts.where(f"100 * before.n >= {percent} * n")
-            .groupBy(F.col("before.id").alias("a"), F.col("id").alias("b"))
-            .agg(F.count("*").alias("shared"), F.min(F.least("before.matches", "matches")).alias("matches"))
-            .where("shared >= matches").select("a", "b"))
+                          .agg(F.min("id").alias("id"), *(F.min(name).alias(name) for name in _PARITY)), "ngram-classes")
+
+    # Prefix n-grams that several documents have, each with what is needed to compare its documents.
+    posts = (full.where("n_shingles > 0").groupBy(*key).agg(F.min(F.struct("id", "matches", "prefix")).alias("first"))
+             .select(F.explode("first.prefix").alias("gram"), "first.id", F.col("n_shingles").alias("n"), "first.matches"))
+    posts = materialise(posts.selectExpr("*", "count(*) OVER (PARTITION BY gram) AS documents").where("documents > 1")
+                        .drop("documents"), "shared-ngrams")
+    central = posts.groupBy("id").agg(F.count("*").alias("shared")).join(classes.select("id", *_PARITY), "id")
+    posts = materialise(posts.join(central, "id"), "posts")
+
+    # The document that shares most is the likeliest to link with the others of a list.
+    hub = f"first_value(struct(id, n, {', '.join(_PARITY)})) OVER (PARTITION BY gram ORDER BY shared DESC, id) AS hub"
+    near = (posts.selectExpr("id", "n", *_PARITY, hub).where("id != hub.id").where(_may_be_similar("", "hub.", percent))
+            .select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct())
     links = materialise(_similar(materialise(near, "near-pairs"), rows, gram_words, percent), "similar")
     groups = connected_components(links)
 
     # All other pairs with enough shared n-grams, but only across groups.
-    posts = (posts.drop("before").join(groups, "id", "left")
-             .withColumn("component", F.coalesce("component", "id")))
+    posts = posts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_grams = posts.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     posts = materialise(posts.join(open_grams.select("gram"), "gram", "left_semi"), "open-ngrams")
-    left, right = (posts.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "matches", "component")))
+    left, right = (posts.select("gram", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "matches", "component", *_PARITY)))
                    for side in "ab")
-    across = (left.join(right, "gram")
-              .where(f"component_a != component_b AND (n_a < n_b OR n_a = n_b AND id_a < id_b) AND 100 * n_a >= {percent} * n_b")
-              .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-              .agg(F.count("*").alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("matches"))
-              .where("shared >= matches").select("a", "b").join(near, ["a", "b"], "left_anti"))
+    across = (left.join(right, (left.gram == right.gram) & F.expr(
+        f"a_component != b_component AND a_id < b_id AND {_may_be_similar('a_', 'b_', percent)}"))
+        .groupBy(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+        .agg(F.count("*").alias("found"), F.min(F.least("a_matches", "b_matches")).alias("matches"))
+        .where("found >= matches").select("a", "b"))
     more = _similar(materialise(across, "across-pairs"), rows, gram_words, percent)
     groups = materialise(connected_components(links.unionByName(more)), "groups")
 
@@ -202,9 +223,9 @@ def group_similar(docs: DataFrame, gram_words: int = GRAM_WORDS, percent: int =
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, gram_words: int = GRAM_WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents with the least id of their group, with all their columns."""
-    copies = group_similar(docs).where("component_id != doc_id").select("doc_id")
+    copies = group_similar(docs, gram_words, percent).where("component_id != doc_id").select("doc_id")
     return docs.join(materialise(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -23,15 +23,15 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batch: pa.RecordBatch, column: int, limit: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut a record batch so that each piece holds about ``limit`` bytes of one text column.
+def text_slices(batch: pa.RecordBatch, column: int, limit: int = 2_000_000, rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Cut a record batch so that each piece holds about ``limit`` bytes of one text column, and at most ``rows`` rows.
 
     A row is never cut: a longer text makes a piece of its own.
     """
     sizes = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
     for row, size in enumerate(sizes):
-        if held and held + size > limit:
+        if held and held + size > limit or row - start == rows:
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += int(size)
