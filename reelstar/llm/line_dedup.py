@@ -1,10 +1,11 @@
 """Remove lines that stand, word for word or nearly so, elsewhere in a corpus.
 
 Lines are compared in a normal form: lower case, with everything but letters and
-digits as one space. Each distinct line gets a SimHash of its words. Lines whose
+digits as one space. Each distinct line gets a SimHash of its longer words; the
+short ones stand in most lines and would make all hashes alike. Lines whose
 hashes differ in at most three bits agree on at least two of five blocks of
 bits; many that differ in more bits do too. So only lines with two equal blocks
-are compared, and among those with close hashes the edit distance decides. Of
+are compared, and among those with close hashes the edit distance in words decides. Of
 each connected group of lines the first occurrence stays. Everything runs on
 DataFrame functions.
 """
@@ -23,9 +24,10 @@ from reelstar.llm.scratch import materialise
 #: Hashes that differ in so many bits always meet; of those that meet, these are close.
 DISTANCE = 3
 CLOSE_BITS = 12
-#: Edits allowed for each hundred characters.
+#: Edits allowed for each hundred words.
 PERCENT_EDITS = 20
-#: Shorter lines are only compared exactly.
+#: Words of fewer letters are left out of the hash; lines with fewer words in it are only compared exactly.
+WORD_LETTERS = 4
 LEAST_WORDS = 5
 #: Word counts of three bits share a long: 21 bits each, enough for two million words a line.
 _LANES, _LANE_BITS = 3, 21
@@ -34,23 +36,29 @@ FILTER_BITS = 1 << 22
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line with words: doc_id, version (of the text), at (its place) and its normal form."""
-    return (docs.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .select("doc_id", "version", "at", F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{N}]+", " ")).alias("line"))
-            .where("line != ''"))
+    """Each line as it stands: doc_id, version (of the text), at (its place) and line."""
+    return docs.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+
+
+def _normal(line: str) -> Column:
+    """The form in which lines are compared."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
 def _with_simhash(lines: DataFrame) -> DataFrame:
-    """doc_id, version, at, line_key, words and simhash of each line.
+    """doc_id, version, at, line_key, words and simhash of each line that has letters or digits.
 
     A word adds its hash's bits to 63 counters, three to a long; a bit of the
-    SimHash is set where more than half of the words have it.
+    SimHash is set where more than half of the words have it. ``words`` counts
+    the words that were hashed.
     """
     ones = sum(1 << (lane * _LANE_BITS) for lane in range(_LANES))
+    lines = lines.withColumn("line", _normal("line")).where("line != ''")
     words = lines.select("doc_id", "version", "at", F.xxhash64("line").alias("line_key"),
-                         F.explode(F.split("line", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
+                         F.explode(F.split("line", " ")).alias("word")).withColumn(
+        "h", F.when(F.length("word") >= WORD_LETTERS, F.xxhash64("word")))
     counters = [F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(F.lit(ones))).alias(f"c{bit}") for bit in range(_LANE_BITS)]
-    counted = words.groupBy("doc_id", "version", "at", "line_key").agg(F.count("*").alias("words"), *counters)
+    counted = words.groupBy("doc_id", "version", "at", "line_key").agg(F.count("h").alias("words"), *counters)
     mask = (1 << _LANE_BITS) - 1
     bits = [F.when(F.shiftrightunsigned(f"c{bit}", lane * _LANE_BITS).bitwiseAND(F.lit(mask)) * 2 > F.col("words"),
                    F.lit(1 << (bit + lane * _LANE_BITS))).otherwise(F.lit(0).cast("long"))
@@ -85,22 +93,29 @@ def _may_hold(keys: DataFrame) -> DataFrame:
         .select(F.col("slots.bits").alias("slots"))
 
 
-def _nearly_equal(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _coded(line: str) -> str:
+    """A line with one character for each word, so that an edit distance counts words."""
+    return f"decode(unhex(array_join(transform(split({line}, ' '), w -> hex(19968 + pmod(hash(w), 20480))), '')), 'UTF-16BE')"
+
+
+def _nearly_equal(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of line keys whose lines are within the allowed edit distance."""
-    keys = materialise(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
+    keys = materialise(wanted.join(distinct, "line_key").select(
+        "line_key", F.xxhash64("first.doc_id", "first.version", "first.at").alias("key")), "line-keys")
     # The filter of fixed size keeps most other lines out of the shuffle; the join decides.
     held = f"shiftright(slots[cast(pmod(key, {FILTER_BITS}) DIV 64 AS int)], cast(pmod(key, 64) AS int)) & 1 = 1"
-    texts = (_lines(docs).select(F.xxhash64("line").alias("key"), "line")
+    texts = (_lines(docs).select(F.xxhash64("doc_id", "version", "at").alias("key"), "line")
              .join(F.broadcast(materialise(_may_hold(keys), "line-filter")), F.expr(held)).drop("slots")
-             .join(keys, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line")))
+             .join(keys, "key").withColumn("line", _normal("line"))
+             .selectExpr("line_key AS key", f"{_coded('line')} AS line").dropDuplicates(["key"]))
     texts = materialise(texts, "line-texts")
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
-            .withColumn("allowed", F.expr(f"greatest(length(line_a), length(line_b)) * {percent} DIV 100").cast("int"))
-            .where("abs(length(line_a) - length(line_b)) <= allowed"))
-    # Narrow bands first: near copies of long lines are told in a fraction of the full work.
-    tries = " OR ".join(f"levenshtein(line_a, line_b, least({band}, allowed)) >= 0" for band in (16, 256, "allowed"))
-    return both.where(tries).select("a", "b")
+            .withColumn("allowed", F.expr(f"greatest(length(line_a), length(line_b)) * {percent} DIV 100").cast("int")))
+    # A narrow band first: near copies of long lines are told in a fraction of the full work.
+    return both.where("abs(length(line_a) - length(line_b)) <= allowed AND (levenshtein(line_a, line_b, least(16, allowed)) >= 0 "
+                      "OR allowed > 16 AND levenshtein(line_a, line_b, allowed) >= 0)").select("a", "b")
 
 
 def _similar_lines(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -115,7 +130,7 @@ def _similar_lines(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFr
     near = (posts.where(_close("simhash", "before.simhash"))
             .select(F.col("before.line_key").alias("a"), F.col("line_key").alias("b")).distinct())
     near = materialise(near, "near-lines")
-    links = materialise(_nearly_equal(near, docs, percent), "equal-lines")
+    links = materialise(_nearly_equal(near, distinct, docs, percent), "equal-lines")
     posts = (posts.join(connected_components(links), posts.line_key == F.col("id"), "left")
              .select("line_key", "simhash", "block", F.coalesce("component", "line_key").alias("component")))
     left, right = (posts.select("block", *(F.col(c).alias(f"{c}_{side}") for c in ("line_key", "simhash", "component")))
@@ -125,7 +140,7 @@ def _similar_lines(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFr
         f"AND component_a != component_b AND {_close('simhash_a', 'simhash_b')}"))
         .select(F.col("line_key_a").alias("a"), F.col("line_key_b").alias("b")).distinct()
         .join(near, ["a", "b"], "left_anti"))
-    more = _nearly_equal(materialise(across, "across-lines"), docs, percent)
+    more = _nearly_equal(materialise(across, "across-lines"), distinct, docs, percent)
     return connected_components(links.unionByName(more))
 
 
