@@ -166,6 +166,14 @@ def test_shared_passages(spark):
     assert passages.shared_passages(docs.limit(0)).count() == 0
 
 
+def test_unrelated_text_between_passages_costs_neither(spark):
+    first, second = prose(31, 80), prose(32, 80)
+    texts = [f"{first} {prose(33, 80)} {second}", f"{first} {prose(34, 80)} {second}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passages.shared_passages(docs).orderBy("start").collect()
+    assert [tuple(r) for r in found] == [(1, 0, 80, 0, 0, 80, 1.0), (1, 160, 240, 0, 160, 240, 1.0)]
+
+
 def test_chains_match_trying_all_orders():
     draw = np.random.default_rng(5)
     for _ in range(40):
