@@ -174,6 +174,21 @@ def test_unrelated_text_between_passages_costs_neither(spark):
     assert [tuple(r) for r in found] == [(1, 0, 80, 0, 0, 80, 1.0), (1, 160, 240, 0, 160, 240, 1.0)]
 
 
+def test_edited_passages_are_found(spark):
+    texts, expected = {}, set()
+    for i in range(150):
+        draw, passage = random.Random(i), prose(1000 + i, 60).split()
+        edited = list(passage)
+        for place in draw.sample(range(60), (6, 9, 11)[i % 3]):
+            edited[place] = f"new{place}"
+        texts[i] = f"{prose(2000 + i, 50)} {' '.join(passage)} {prose(3000 + i, 50)}"
+        texts[1000 + i] = f"{prose(4000 + i, 50)} {' '.join(edited)} {prose(5000 + i, 50)}"
+        expected.add((1000 + i, i))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r["doc_id"], r["source_id"]) for r in passages.shared_passages(docs).collect()}
+    assert found <= expected and len(found) >= 0.97 * len(expected)
+
+
 def test_chains_match_trying_all_orders():
     draw = np.random.default_rng(5)
     for _ in range(40):
