@@ -3,8 +3,9 @@
 Pages of one host share a template. Every page's element tree is aligned with a
 reference tree of its host by simple tree matching; a place that shows the same
 text on nearly all different pages belongs to the template, and places whose
-text varies hold the content. Elements whose tag or class names a menu, a form,
-an advert or the like are never content.
+text varies hold the content. Elements whose tag names a menu, a form or the like
+are never content. Nor are those whose class does, unless they hold nearly all of
+the page: such a class tells of the layout, as in "with-sidebar".
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from reelstar.llm.scratch import materialise, text_slices
 #: A place is template if it shows one text on this share of at least so many different pages.
 TEMPLATE_SHARE = 0.9
 TEMPLATE_PAGES = 8
+#: An element with more than this share of a page's text is not furniture by its class.
+WHOLE_SHARE = 0.8
 
 #: Elements that start a block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
@@ -66,6 +69,7 @@ def parse(source: str) -> Page:
     """Read a page as browsers do for the purpose of its text: unclosed and stray tags are fine."""
     page = Page([-1], ["html"], [False], [False], [])
     tags, at, words, position = ["html"], [0], [], 0
+    named_so = [False]  # furniture by class, id or role alone
 
     def flush() -> None:
         text = " ".join("".join(words).split())
@@ -98,7 +102,8 @@ def parse(source: str) -> Page:
             words.append(" ")
         marks = _MARKS.findall(attributes) if "=" in attributes or "hidden" in attributes.lower() else []
         named = {word for mark in marks for word in re.split(r"[^a-z0-9]+", "".join(mark[:3]).lower())}
-        odd = bool(named & FURNITURE or any(mark[3] for mark in marks))
+        hidden = any(mark[3] for mark in marks)
+        odd = bool(named & FURNITURE or hidden)
         if name in VOID and name != "hr" or not (name in BLOCKS or name in NOT_TEXT or odd):
             continue
         flush()
@@ -116,16 +121,25 @@ def parse(source: str) -> Page:
         article = page.article[above] or name in ("article", "main")
         # A heading area inside an article belongs to it.
         furniture = page.furniture[above] or name in NOT_TEXT and not (name == "header" and article) \
-            or odd and not (page.article[above] and named & FURNITURE == {"header"})
+            or hidden
         page.parents.append(above)
         page.labels.append(f"{name}.{'.'.join(sorted(named))}" if named else name)
         page.furniture.append(furniture)
         page.article.append(article)
+        named_so.append(bool(named & FURNITURE) and name not in ("body", "main", "article")
+                        and not (page.article[above] and named & FURNITURE == {"header"}))
         if name not in VOID:
             tags.append(name)
             at.append(len(page.parents) - 1)
     words.append(html.unescape(source[position:]))
     flush()
+    sizes = [0] * len(page.parents)
+    for node, text in page.blocks:
+        sizes[node] += 0 if page.furniture[node] else len(text)
+    for node in range(len(sizes) - 1, 0, -1):
+        sizes[page.parents[node]] += sizes[node]
+    for node in range(1, len(sizes)):
+        page.furniture[node] |= page.furniture[page.parents[node]] or named_so[node] and sizes[node] <= WHOLE_SHARE * sizes[0]
     return page
 
 

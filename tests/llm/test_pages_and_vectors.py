@@ -24,6 +24,13 @@ def test_text_of_single_pages():
     assert text_of("") == ""
 
 
+def test_layout_classes_around_the_text_keep_it():
+    story = "<p>a story of some length</p><div class=sidebar>no</div>"
+    assert text_of(f"<body class='has-sidebar'>{story}</body>") == "a story of some length"
+    assert text_of(f"<p>top</p><div class='content with-sidebar'>{story}</div>") == "top\na story of some length"
+    assert text_of(f"<main class='no-sidebar'>{story}</main>") == "a story of some length"
+
+
 def test_align_prefers_the_larger_match():
     tree = ((-1, "html"), (0, "div"), (0, "p"), (0, "p"), (1, "p"))
     assert page_text.align(tree, tree) == {i: i for i in range(5)}
