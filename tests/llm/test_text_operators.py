@@ -174,6 +174,17 @@ def test_unrelated_text_between_passages_costs_neither(spark):
     assert [tuple(r) for r in found] == [(1, 0, 80, 0, 0, 80, 1.0), (1, 160, 240, 0, 160, 240, 1.0)]
 
 
+def test_passage_whose_parts_stand_in_earlier_documents(spark):
+    passage = prose(41, 60).split()
+    parts = [passage[:30], passage[30:], passage]
+    texts = [f"{prose(50 + i, 40)} {' '.join(parts[part])} {prose(60 + i, 40)}" for i, part in enumerate([0, 1, 2, 0, 1, 2])]
+    for often in (passages.OFTEN, 1):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(passages, "OFTEN", often)
+            docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+            assert [tuple(r) for r in passages.shared_passages(docs).collect()] == [(5, 40, 100, 2, 40, 100, 1.0)]
+
+
 def test_edited_passages_are_found(spark):
     texts, expected = {}, set()
     for i in range(150):
