@@ -268,13 +268,14 @@ def train(docs: DataFrame, labels: DataFrame, word_texts: int = WORD_TEXTS, scor
     id with several labels is toxic if one of them is 1; null labels do not count.
     """
     marked = (labels.where(F.col(label_col).isNotNull() & ~held_out(F.col(id_col))).groupBy(F.col(id_col).alias("id"))
-              .agg(F.max(label_col).cast("int").alias("toxic")).orderBy(F.xxhash64("id"), "id"))
+              .agg(F.max(label_col).cast("int").alias("toxic")))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def drawn(value: int) -> pa.Array:
-        short = texts.where(F.octet_length("text") <= WORD_TEXT_BYTES).join(marked.where(F.col("toxic") == value), "id")
-        rows = short.orderBy(F.xxhash64("id"), "id", "text").limit(word_texts).select("text")
-        return pa.array([row.text for row in rows.collect()], pa.large_string())
+        short = texts.where(F.octet_length("text") <= WORD_TEXT_BYTES)
+        ids = (marked.where(F.col("toxic") == value).join(short.select("id"), "id", "left_semi").select("id")
+               .orderBy(F.xxhash64("id"), "id").limit(word_texts))
+        return pa.array(sorted(row.text for row in short.join(F.broadcast(ids), "id").select("text").collect()), pa.large_string())
 
     toxic, clean = drawn(1), drawn(0)
     if not len(spell(toxic).begins) or not len(spell(clean).begins):
@@ -287,7 +288,8 @@ def train(docs: DataFrame, labels: DataFrame, word_texts: int = WORD_TEXTS, scor
             rows = [row.tobytes() for row in evidence(part.column(1), *shared.value)]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows, pa.binary())], names=["toxic", "evidence"])
 
-    found = (texts.join(F.broadcast(marked.limit(scored_texts)), "id").select("toxic", "text")
+    scored = marked.orderBy(F.xxhash64("id"), "id").limit(scored_texts)
+    found = (texts.join(F.broadcast(scored), "id").select("toxic", "text")
              .mapInArrow(run, "toxic int, evidence binary").toPandas().sort_values(["toxic", "evidence"]))
     return ToxicityModel(runs, bias, _logistic(np.frombuffer(b"".join(found["evidence"])).reshape(len(found), -1),
                                                found["toxic"].to_numpy()))
