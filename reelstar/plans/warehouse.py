@@ -95,7 +95,8 @@ class Warehouse:
         leaves the stored files alone, so a new session, or a session that used
         another root, finds this data.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{self.location}'")
+        # Dropping a namespace deletes its own folder, so that must not be the folder of the tables.
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
         for table in tables:
             if self._registered_location(table.name) != self.table_location(table.name):
                 self._register(table)
@@ -222,12 +223,19 @@ class Warehouse:
             .write.mode("overwrite").parquet(self._mark_location(name))
         self._marks[name] = int(max_key)
 
+    def store_beside(self, name: str, rows: DataFrame) -> None:
+        """Store a table that is not part of the star in the star's folder and namespace."""
+        (rows.write.mode("overwrite").format("parquet").option("path", self.table_location(name))
+         .saveAsTable(self.qualified(name)))
+
+    def read_beside(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.table_location(name))
+
     QUARANTINE = "quarantine_rentals"
 
     def write_quarantine(self, rows: DataFrame) -> None:
         """Store rentals the fact leaves out, beside the star."""
-        (rows.select("rental_id", "reason").write.mode("overwrite").format("parquet")
-         .option("path", self.table_location(self.QUARANTINE)).saveAsTable(self.qualified(self.QUARANTINE)))
+        self.store_beside(self.QUARANTINE, rows.select("rental_id", "reason"))
 
     def quarantine(self) -> DataFrame:
         return (self.spark.read.schema("rental_id bigint, reason string")
