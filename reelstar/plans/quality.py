@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.plans.star_schema import STAR_TABLES, StarTable
@@ -60,6 +60,17 @@ def check_columns(star: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(parts).where(F.col("violations") > 0)
 
 
+def column_faults(spec: StarTable) -> Column:
+    """Names of the columns in which a row breaks the declared schema, for the same rules as :func:`check_columns`."""
+    faults = []
+    for c in spec.columns:
+        broken = F.col(c.name).isNull() if c.required else F.lit(False)
+        if c.max_length is not None:
+            broken = broken | F.coalesce(F.length(F.col(c.name)) > c.max_length, F.lit(False))
+        faults.append(F.when(broken, c.name))
+    return F.array_compact(F.array(*faults))
+
+
 def require_clean_columns(star: Mapping[str, DataFrame]) -> None:
     """Stop a load when :func:`check_columns` finds anything."""
     bad = check_columns(star).collect()  # at most one row per column and rule
