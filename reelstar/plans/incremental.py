@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from reelstar.functions.columns import day_start
 from reelstar.operators.keys import assign_surrogate_keys
 from reelstar.plans import star as star_build
 from reelstar.plans.star_schema import BY_NAME, DIMENSIONS, FACT_TRANSACTION, StarTable
-from reelstar.plans.quality import verify_star_keys
+from reelstar.plans.quality import FACT_REFERENCES, StarCheckFailed, verify_star_keys
 from reelstar.plans.warehouse import Warehouse, full_load, months_of
 from reelstar.session import path_exists
 from reelstar.sources.versions import current_versions
@@ -47,7 +48,6 @@ DRIVING: dict[str, tuple[str, str, str]] = {
     "fact_transaction": ("rental", "rental_id", "rental_id"),
 }
 VERSIONED = {"renter": "customer_id", "rental": "rental_id"}
-ORDER = ("dim_customer", "dim_store", "dim_staff", "dim_film", "fact_transaction")
 
 
 def as_date(day: dt.date | str) -> dt.date:
@@ -147,8 +147,8 @@ def merge_dimension(target: DataFrame, changes: DataFrame, spec: StarTable, driv
     return spec.conform(unchanged).unionByName(spec.conform(kept)).unionByName(spec.conform(fresh))
 
 
-def refresh_dimension(store: Warehouse, src: Sources, name: str, day, include_password: bool = False) -> int:
-    """Merge the day's changes into one stored dimension; returns the change count (0 = skipped).
+def stage_dimension(store: Warehouse, src: Sources, name: str, day, include_password: bool = False) -> tuple[int, DataFrame | None]:
+    """The day's change count and the merged dimension, written aside; no table if nothing changes.
 
     A store whose manager's row first appears on the day resolves from then on,
     though its own row is older: it is added too, without counting as a change.
@@ -162,11 +162,19 @@ def refresh_dimension(store: Warehouse, src: Sources, name: str, day, include_pa
                    .join(changes, "store_id", "left_anti"))
         changes = changes.unionByName(star_build.dim_store_rows(src_after, stores=missing)).checkpoint(eager=True)
         added = changes.count()
-    if added:
-        start = store.key_start(name)
-        merged = merge_dimension(store.table(name), changes, spec, DRIVING[name][2], start)
-        store.record_key_max(name, start + added)
-        store.publish(name, merged)
+    if not added:
+        return n, None
+    start = store.key_start(name)
+    merged = merge_dimension(store.table(name), changes, spec, DRIVING[name][2], start)
+    store.record_key_max(name, start + added)
+    return n, store.stage(name, spec.conform(merged))
+
+
+def refresh_dimension(store: Warehouse, src: Sources, name: str, day, include_password: bool = False) -> int:
+    """Merge the day's changes into one stored dimension; returns the change count (0 = skipped)."""
+    n, merged = stage_dimension(store, src, name, day, include_password)
+    if merged is not None:
+        store.overwrite(name, merged)
     return n
 
 
@@ -174,29 +182,30 @@ def _film_natural(dims: Mapping[str, DataFrame]) -> DataFrame:
     return dims["dim_film"].select("film_key", "film_id", "film_category_id")
 
 
-def refresh_fact(store: Warehouse, src: Sources, day) -> int:
-    """Replace the fact rows of the day's changed rentals; returns the number of rows built for them."""
-    src_after = star_build.sources_as_of(src, day_start(next_day(day)))
-    return replace_rental_facts(store, src_after, changed_on(src, "rental", day))
+class FactMerge(NamedTuple):
+    """New content of the months in which changed rentals were paid, written aside."""
 
+    rows_built: int
+    rows: DataFrame | None
+    months: list[tuple[int, int]]
 
-def replace_rental_facts(store: Warehouse, src: Sources, rentals: DataFrame) -> int:
-    """Swap the stored fact rows of ``rentals`` (their current versions) for freshly built ones.
 
-    Built against the stored dimensions.  A row whose (rental_id, payment_id,
+def stage_rental_facts(store: Warehouse, src: Sources, rentals: DataFrame, dims: Mapping[str, DataFrame]) -> FactMerge:
+    """Swap the fact rows of ``rentals`` (their current versions) for freshly built ones, without storing them yet.
+
+    Built against ``dims``.  A row whose (rental_id, payment_id,
     film_key) was stored keeps its transaction_key; new rows get keys above
-    the maximum; stored rows of these rentals not built again are removed.
+    the maximum; stored rows of these rentals not built again are left out.
     Fact rows lie in the months of their payments, so only the months in which
-    these rentals were paid are read and rewritten.  Returns the number of fact
-    rows built.
+    these rentals were paid are read.
     """
     rentals = rentals.checkpoint(eager=True)
     changed_ids = rentals.select("rental_id").distinct()
     payments = src["payment"].join(changed_ids, "rental_id", "left_semi").checkpoint(eager=True)
     months = months_of(payments)
     if not months:
-        return 0
-    new_rows = star_build.fact_rows({**src, "payment": payments}, store.dimensions(), rentals=rentals).checkpoint(eager=True)
+        return FactMerge(0, None, [])
+    new_rows = star_build.fact_rows({**src, "payment": payments}, dims, rentals=rentals).checkpoint(eager=True)
     n = new_rows.count()
     stored = store.fact_months(months)
     match = ["rental_id", "payment_id", "film_key"]
@@ -207,28 +216,60 @@ def replace_rental_facts(store: Warehouse, src: Sources, rentals: DataFrame) ->
                                   "transaction_key", match, start=start)
     store.record_key_max("fact_transaction", start + n)
     others = stored.join(changed_ids, "rental_id", "left_anti")
-    store.replace_fact_months(others.unionByName(FACT_TRANSACTION.conform(kept)).unionByName(FACT_TRANSACTION.conform(fresh)), months)
-    return n
+    merged = others.unionByName(FACT_TRANSACTION.conform(kept)).unionByName(FACT_TRANSACTION.conform(fresh))
+    return FactMerge(n, store.stage("fact_transaction", merged), months)
 
 
-def daily_refresh(store: Warehouse, src: Sources, day, include_password: bool = False,
-                  ensure: bool = True, validate: bool = True) -> DataFrame:
+def replace_rental_facts(store: Warehouse, src: Sources, rentals: DataFrame) -> int:
+    """Store the fact rows of ``rentals`` in place of their older ones; returns how many were built."""
+    merge = stage_rental_facts(store, src, rentals, store.dimensions())
+    if merge.rows is not None:
+        store.write_fact_months(merge.rows, merge.months)
+    return merge.rows_built
+
+
+def require_sound_merge(store: Warehouse, dims: Mapping[str, DataFrame], facts: FactMerge) -> None:
+    """Refuse a staged merge that repeats a key or leaves a fact without its dimension row.
+
+    ``dims`` holds the merged dimensions. Only the months that the merge rewrites are checked.
+    The rest of the fact is read, in one column, only if a dimension row that was stored is gone.
+    """
+    fact = store.fact_months([]) if facts.rows is None else facts.rows
+    verify_star_keys({**store.dimensions(), **dims, "fact_transaction": fact})
+    for name, key in FACT_REFERENCES:
+        if name in dims:
+            gone = store.table(name).join(dims[name], key, "left_anti").select(key)
+            if gone.head(1) and store.fact_months(facts.months, others=True).join(gone, key, "left_semi").head(1):
+                raise StarCheckFailed(f"stored facts use a {key} that the merge removes from {name}")
+
+
+def daily_refresh(store: Warehouse, src: Sources, day, include_password: bool = False, ensure: bool = True) -> DataFrame:
     """The daily job: customer, store, staff, film, then fact; ``(table_name, changed_rows, action)``.
 
-    Each table is persisted before the next step.  Rerunning a day finds the
-    same change counts and leaves the tables as they are.  With ``validate``,
-    repeated or dangling keys afterwards are an error.
+    Each merged table is written aside before the next step.  The star's tables are replaced
+    only after all steps, if the merge keeps every key rule; else an error leaves them as
+    they were.  Rerunning a day finds the same change counts and leaves the
+    tables as they are.
     """
     if ensure:
         store.ensure()
-    report = []
-    for name in ORDER:
-        n = (refresh_fact(store, src, day) if name == "fact_transaction"
-             else refresh_dimension(store, src, name, day, include_password))
-        report.append((name, int(n), "merged" if n else "skipped"))
-    if validate and any(n for _, n, _ in report):
-        verify_star_keys(store.star())
-    return store.spark.createDataFrame(report, "table_name string, changed_rows bigint, action string")
+    report, merged = [], {}
+    for spec in DIMENSIONS:
+        n, rows = stage_dimension(store, src, spec.name, day, include_password)
+        report.append((spec.name, n))
+        if rows is not None:
+            merged[spec.name] = rows
+    src_after = star_build.sources_as_of(src, day_start(next_day(day)))
+    facts = stage_rental_facts(store, src_after, changed_on(src, "rental", day), {**store.dimensions(), **merged})
+    report.append(("fact_transaction", facts.rows_built))
+    if merged or facts.rows is not None:
+        require_sound_merge(store, merged, facts)
+    for name, rows in merged.items():
+        store.overwrite(name, rows)
+    if facts.rows is not None:
+        store.write_fact_months(facts.rows, facts.months)
+    return store.spark.createDataFrame([(name, int(n), "merged" if n else "skipped") for name, n in report],
+                                       "table_name string, changed_rows bigint, action string")
 
 
 def backfill(store: Warehouse, src: Sources, first_day, last_day) -> DataFrame:
@@ -237,7 +278,7 @@ def backfill(store: Warehouse, src: Sources, first_day, last_day) -> DataFrame:
     The range's changes are collected from the extracts once; each day then
     takes its slice.  After each day the report rows are appended to a progress
     table beside the star; a restarted backfill skips the days found there.
-    Keys are checked after the last day.
+    Every day's keys are checked before it is stored.
     """
     spark = store.spark
     progress_at = store.table_location("_backfill_progress")
@@ -251,10 +292,9 @@ def backfill(store: Warehouse, src: Sources, first_day, last_day) -> DataFrame:
     if todo:
         changes = {table: changed_on(src, table, todo[0], todo[-1]).checkpoint(eager=True) for table in VERSIONED}
         for day in todo:
-            rows = daily_refresh(store, {**src, **changes}, day, ensure=False, validate=False).collect()
+            rows = daily_refresh(store, {**src, **changes}, day, ensure=False).collect()
             spark.createDataFrame([(day, r["table_name"], r["changed_rows"]) for r in rows], schema).coalesce(1) \
                 .write.mode("append").parquet(progress_at)
-        verify_star_keys(store.star())
     if not path_exists(spark, progress_at):
         return spark.createDataFrame([], schema)
     out = spark.read.schema(schema).parquet(progress_at)

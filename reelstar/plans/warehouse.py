@@ -182,13 +182,13 @@ class Warehouse:
         """Replace a table with ``df`` that may read it: stage, then overwrite from the stage."""
         self.overwrite(name, self.stage(name, BY_NAME[name].conform(df)))
 
-    def fact_months(self, months: Iterable[tuple[int, int]]) -> DataFrame:
-        """The stored fact rows of some (year, month) partitions; other folders are not read."""
+    def fact_months(self, months: Iterable[tuple[int, int]], others: bool = False) -> DataFrame:
+        """The stored fact rows of some (year, month) partitions, or of all ``others``; further folders are not read."""
         chosen = " OR ".join(f"payment_year = {year} AND payment_month = {month}" for year, month in months) or "false"
         if not path_exists(self.spark, self.table_location("fact_transaction")):
             return self.table("fact_transaction")
         stored = self.spark.read.schema(self.stored_schema(FACT_TRANSACTION)).parquet(self.table_location("fact_transaction"))
-        return stored.where(chosen).select(*FACT_TRANSACTION.column_names)
+        return stored.where(f"NOT ({chosen})" if others else chosen).select(*FACT_TRANSACTION.column_names)
 
     def replace_fact_months(self, new_rows: DataFrame, months: Iterable[tuple[int, int]]) -> None:
         """Rewrite only the given (year, month) partitions of the fact with ``new_rows``.
@@ -196,7 +196,10 @@ class Warehouse:
         ``new_rows`` holds the complete new content of those months (it may read
         the fact; it is staged first).  Months left without rows are cleared.
         """
-        staged = self.stage("fact_transaction", FACT_TRANSACTION.conform(new_rows))
+        self.write_fact_months(self.stage("fact_transaction", FACT_TRANSACTION.conform(new_rows)), months)
+
+    def write_fact_months(self, staged: DataFrame, months: Iterable[tuple[int, int]]) -> None:
+        """Like :meth:`replace_fact_months`, for rows that are staged already."""
         self._write("fact_transaction", staged, "overwrite", "dynamic")
         clear_months(self.spark, self.qualified("fact_transaction"), self.with_partitions(staged), months)
 
