@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstar.functions.columns import day_start
 from reelstar.ml import features as ml_features
 from reelstar.ml import models
-from reelstar.plans import approx, customers, incremental, quality, reports, star
+from reelstar.plans import approx, customers, incremental, quality, repair, reports, star, strict, together
 from reelstar.plans.star_schema import STAR_TABLES
 from reelstar.sources import jdbc
 from reelstar.plans.warehouse import Warehouse, cascade_delete_customers, full_load, preview
@@ -102,6 +102,12 @@ def full_load_star(spark: SparkSession, source_dir: str, warehouse_root: str | N
     return full_load(spark, _src(spark, source_dir), _warehouse(spark, warehouse_root, namespace))
 
 
+def strict_load_star(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
+                     on_violation: str = "quarantine") -> DataFrame:
+    """Full load that sets rows breaking a column limit aside, or refuses the load (``on_violation="abort"``)."""
+    return strict.strict_load(spark, _src(spark, source_dir), _warehouse(spark, warehouse_root), on_violation)
+
+
 def list_warehouse_tables(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
                           namespace: str = "star") -> DataFrame:
     store = _stored_star(spark, source_dir, warehouse_root, namespace)
@@ -237,6 +243,10 @@ def reconcile_category_revenue(spark: SparkSession, source_dir: str) -> DataFram
     return reports.reconcile_category_revenue(star.star_for_reports(src), src)
 
 
+def films_rented_together(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    return together.films_rented_together(_src(spark, source_dir), k)
+
+
 def build_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.build_customer_history(_src(spark, source_dir))
 
@@ -309,6 +319,11 @@ def daily_refresh_append(spark: SparkSession, source_dir: str, day: dt.date | st
     return incremental.append_refresh(store, src, day)
 
 
+def repair_star(spark: SparkSession, source_dir: str, warehouse_root: str) -> DataFrame:
+    """Remove the copies that appended loads left in the stored star, and bring its rows up to date."""
+    return repair.repair(_stored_star(spark, source_dir, warehouse_root), _src(spark, source_dir))
+
+
 def backfill_daily_refreshes(spark: SparkSession, source_dir: str, first_day: dt.date | str = dt.date(2024, 6, 1),
                              last_day: dt.date | str = dt.date(2024, 6, 30),
                              warehouse_root: str | None = None) -> DataFrame:
