@@ -75,7 +75,7 @@ def changed_on(src: Sources, table: str, day: dt.date | str, until: dt.date | st
     return current_versions(rows.withColumn("_id", F.struct(key, F.to_date("last_update"))), "_id").select(*columns)
 
 
-def _dimension_rows(name: str, src_after: Sources, changed: DataFrame, include_password: bool = False) -> DataFrame:
+def dimension_rows(name: str, src_after: Sources, changed: DataFrame, include_password: bool = False) -> DataFrame:
     if name == "dim_customer":
         return star_build.dim_customer_rows(src_after, renters=changed)
     if name == "dim_store":
@@ -88,7 +88,7 @@ def _dimension_rows(name: str, src_after: Sources, changed: DataFrame, include_p
 def changed_dimension_rows(name: str, src: Sources, day, include_password: bool = False) -> DataFrame:
     """What the build query makes from the day's changed driving rows, against the sources of D+1."""
     src_after = star_build.sources_as_of(src, day_start(next_day(day)))
-    return _dimension_rows(name, src_after, changed_on(src, DRIVING[name][0], day), include_password)
+    return dimension_rows(name, src_after, changed_on(src, DRIVING[name][0], day), include_password)
 
 
 def matching_dimensions(src: Sources) -> dict[str, DataFrame]:
@@ -107,7 +107,7 @@ def count_changes(src: Sources, day) -> DataFrame:
     src_after = star_build.sources_as_of(src, day_start(next_day(day)))
     parts = []
     for spec in DIMENSIONS:
-        rows = _dimension_rows(spec.name, src_after, changed_on(src, DRIVING[spec.name][0], day))
+        rows = dimension_rows(spec.name, src_after, changed_on(src, DRIVING[spec.name][0], day))
         parts.append(rows.agg(F.count(F.lit(1)).alias("changed_rows"))
                      .select(F.lit(spec.name).alias("table_name"), "changed_rows"))
     # The day's rentals feed both the payment filter and the join: materialise them once.
@@ -373,14 +373,15 @@ def star_drift(kept: Mapping[str, DataFrame], rebuilt: Mapping[str, DataFrame])
         parts.append(_drift_one(spec.name, list(spec.natural_key),
                                 kept[spec.name].drop(spec.key), rebuilt[spec.name].drop(spec.key)))
     parts.append(_drift_one("fact_transaction", ["rental_id", "payment_id", "film_id", "film_category_id"],
-                            _fact_natural(kept), _fact_natural(rebuilt)))
+                            natural_facts(kept), natural_facts(rebuilt)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _fact_natural(star: Mapping[str, DataFrame]) -> DataFrame:
+def natural_facts(star: Mapping[str, DataFrame]) -> DataFrame:
+    """The star's facts with the natural ids of their dimension rows in place of surrogate keys."""
     fact = star["fact_transaction"].drop("transaction_key")
     c = star["dim_customer"].select("customer_key", "customer_id")
     s = star["dim_staff"].select("staff_key", "staff_id")

@@ -60,10 +60,10 @@ def test_fact_rows_of_changed_rentals_equal_rebuild(spark, src, scratch_dir):
     incremental.load_star_as_of(spark, src, store, DAY)
     incremental.daily_refresh(store, src, DAY)
     changed = incremental.changed_on(src, "rental", DAY).select("rental_id")
-    merged = incremental._fact_natural(store.star()).join(changed, "rental_id", "left_semi")
+    merged = incremental.natural_facts(store.star()).join(changed, "rental_id", "left_semi")
     after = star.sources_as_of(src, day_start(DAY + dt.timedelta(days=1)))
     dims = star.build_dimensions(after)
-    rebuilt = incremental._fact_natural({**dims, "fact_transaction": star.fact_rows(after, dims)}) \
+    rebuilt = incremental.natural_facts({**dims, "fact_transaction": star.fact_rows(after, dims)}) \
         .join(changed, "rental_id", "left_semi")
     assert _rows(merged) == _rows(rebuilt)
     fact = store.table("fact_transaction")
@@ -104,8 +104,8 @@ def test_backfill_resumes(spark, src, scratch_dir):
     assert all(kept[customer] == key for customer, key in keys.items())
     changed = incremental.changed_on(src, "rental", first_day, last_day).select("rental_id").distinct()
     dims = star.build_dimensions(after)
-    rebuilt = incremental._fact_natural({**dims, "fact_transaction": star.fact_rows(after, dims)})
-    assert _rows(incremental._fact_natural(store.star()).join(changed, "rental_id", "left_semi")) == \
+    rebuilt = incremental.natural_facts({**dims, "fact_transaction": star.fact_rows(after, dims)})
+    assert _rows(incremental.natural_facts(store.star()).join(changed, "rental_id", "left_semi")) == \
         _rows(rebuilt.join(changed, "rental_id", "left_semi"))
 
 

@@ -18,7 +18,7 @@ def _rows(df):
 
 def _by_natural_key(tables):
     found = {spec.name: _rows(tables[spec.name].drop(spec.key)) for spec in DIMENSIONS}
-    fact = incremental._fact_natural(tables)
+    fact = incremental.natural_facts(tables)
     return {**found, "fact_transaction": _rows(fact.select(*sorted(fact.columns)))}
 
 
