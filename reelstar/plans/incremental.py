@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -246,19 +247,18 @@ def require_sound_merge(store: Warehouse, dims: Mapping[str, DataFrame], facts:
 def daily_refresh(store: Warehouse, src: Sources, day, include_password: bool = False, ensure: bool = True) -> DataFrame:
     """The daily job: customer, store, staff, film, then fact; ``(table_name, changed_rows, action)``.
 
-    Each merged table is written aside before the next step.  The star's tables are replaced
-    only after all steps, if the merge keeps every key rule; else an error leaves them as
-    they were.  Rerunning a day finds the same change counts and leaves the
+    The merged tables are written aside first, the fact against the merged dimensions.  The star's
+    tables are replaced in order after that, if the merge keeps every key rule; else an error leaves
+    them as they were.  Rerunning a day finds the same change counts and leaves the
     tables as they are.
     """
     if ensure:
         store.ensure()
-    report, merged = [], {}
-    for spec in DIMENSIONS:
-        n, rows = stage_dimension(store, src, spec.name, day, include_password)
-        report.append((spec.name, n))
-        if rows is not None:
-            merged[spec.name] = rows
+    # The four dimensions are independent: their merges are written aside side by side.
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        staged = list(pool.map(lambda spec: stage_dimension(store, src, spec.name, day, include_password), DIMENSIONS))
+    report = [(spec.name, n) for spec, (n, _) in zip(DIMENSIONS, staged)]
+    merged = {spec.name: rows for spec, (_, rows) in zip(DIMENSIONS, staged) if rows is not None}
     src_after = star_build.sources_as_of(src, day_start(next_day(day)))
     facts = stage_rental_facts(store, src_after, changed_on(src, "rental", day), {**store.dimensions(), **merged})
     report.append(("fact_transaction", facts.rows_built))
