@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstar.functions.columns import day_start
 from reelstar.ml import features as ml_features
 from reelstar.ml import models
-from reelstar.plans import approx, customers, incremental, quality, repair, reports, star, strict, together
+from reelstar.plans import approx, customers, incremental, quality, repair, reports, star, strict, together, totals
 from reelstar.plans.star_schema import STAR_TABLES
 from reelstar.sources import jdbc
 from reelstar.plans.warehouse import Warehouse, cascade_delete_customers, full_load, preview
@@ -312,6 +312,18 @@ def daily_refresh(spark: SparkSession, source_dir: str, day: dt.date | str = DEF
     return incremental.daily_refresh(store, src, day)
 
 
+def refresh_report_totals(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY,
+                          warehouse_root: str | None = None) -> DataFrame:
+    """Merge ``day`` and show the stored totals of the revenue reports before and after it."""
+    src = _src(spark, source_dir)
+    store = _star_as_of(spark, src, warehouse_root, day)
+    if not totals.are_stored(store):
+        totals.build(store)
+    before = store.stage("totals_before", totals.read(store))
+    incremental.daily_refresh(store, src, day).collect()
+    return totals.compared(before, totals.read(store))
+
+
 def daily_refresh_append(spark: SparkSession, source_dir: str, day: dt.date | str = DEFAULT_DAY,
                          warehouse_root: str | None = None) -> DataFrame:
     src = _src(spark, source_dir)

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from reelstar.functions.columns import day_start
 from reelstar.operators.keys import assign_surrogate_keys
 from reelstar.plans import star as star_build
+from reelstar.plans import totals
 from reelstar.plans.star_schema import BY_NAME, DIMENSIONS, FACT_TRANSACTION, StarTable
 from reelstar.plans.quality import FACT_REFERENCES, StarCheckFailed, verify_star_keys
 from reelstar.plans.warehouse import Warehouse, full_load, months_of
@@ -249,7 +250,7 @@ def daily_refresh(store: Warehouse, src: Sources, day, include_password: bool =
 
     The merged tables are written aside first, the fact against the merged dimensions.  The star's
     tables are replaced in order after that, if the merge keeps every key rule; else an error leaves
-    them as they were.  Rerunning a day finds the same change counts and leaves the
+    them as they were.  Stored report totals follow.  Rerunning a day finds the same change counts and leaves the
     tables as they are.
     """
     if ensure:
@@ -268,6 +269,8 @@ def daily_refresh(store: Warehouse, src: Sources, day, include_password: bool =
         store.overwrite(name, rows)
     if facts.rows is not None:
         store.write_fact_months(facts.rows, facts.months)
+    if totals.are_stored(store):
+        totals.update(store, facts.months)
     return store.spark.createDataFrame([(name, int(n), "merged" if n else "skipped") for name, n in report],
                                        "table_name string, changed_rows bigint, action string")
 
