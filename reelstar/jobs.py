@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstar.functions.columns import day_start
 from reelstar.ml import features as ml_features
 from reelstar.ml import models
-from reelstar.plans import approx, customers, incremental, quality, repair, reports, star, strict, together, totals
+from reelstar.plans import approx, customers, incremental, quality, repair, reports, star, strict, together, totals, unwatched
 from reelstar.plans.star_schema import STAR_TABLES
 from reelstar.sources import jdbc
 from reelstar.plans.warehouse import Warehouse, cascade_delete_customers, full_load, preview
@@ -336,6 +336,12 @@ def repair_star(spark: SparkSession, source_dir: str, warehouse_root: str) -> Da
     return repair.repair(_stored_star(spark, source_dir, warehouse_root), _src(spark, source_dir))
 
 
+def refresh_unwatched_changes(spark: SparkSession, source_dir: str, first_day: dt.date | str, last_day: dt.date | str,
+                              warehouse_root: str) -> DataFrame:
+    """Carry a range's changes of addresses, cities, countries, genres, staff and payments into the stored star."""
+    return unwatched.refresh_unwatched(_stored_star(spark, source_dir, warehouse_root), _src(spark, source_dir), first_day, last_day)
+
+
 def backfill_daily_refreshes(spark: SparkSession, source_dir: str, first_day: dt.date | str = dt.date(2024, 6, 1),
                              last_day: dt.date | str = dt.date(2024, 6, 30),
                              warehouse_root: str | None = None) -> DataFrame:
