@@ -178,11 +178,30 @@ def test_passage_whose_parts_stand_in_earlier_documents(spark):
     passage = prose(41, 60).split()
     parts = [passage[:30], passage[30:], passage]
     texts = [f"{prose(50 + i, 40)} {' '.join(parts[part])} {prose(60 + i, 40)}" for i, part in enumerate([0, 1, 2, 0, 1, 2])]
-    for often in (passages.OFTEN, 1):
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(passages, "OFTEN", often)
-            docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-            assert [tuple(r) for r in passages.shared_passages(docs).collect()] == [(5, 40, 100, 2, 40, 100, 1.0)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [tuple(r) for r in passages.shared_passages(docs).collect()] == [(5, 40, 100, 2, 40, 100, 1.0)]
+
+
+def test_passages_of_common_sentences(spark):
+    # Each sentence stands in about 150 documents; only a few documents repeat five of them in order.
+    draw = random.Random(9)
+    sentences = [prose(7000 + i, 12) for i in range(40)]
+    chosen = [[draw.randrange(40) for _ in range(20)] for _ in range(400)]
+    for copy in range(200, 400, 5):
+        source, at, to = draw.randrange(200), draw.randrange(16), draw.randrange(16)
+        chosen[copy][to:to + 5] = chosen[source][at:at + 5]
+    expected, seen = set(), {}
+    for doc, order in enumerate(chosen):
+        for at in range(16):
+            if tuple(order[at:at + 5]) in seen:
+                expected.add((doc, at * 12))
+        for at in range(16):
+            seen.setdefault(tuple(order[at:at + 5]), doc)
+    docs = spark.createDataFrame([(i, " ".join(sentences[s] for s in order)) for i, order in enumerate(chosen)],
+                                 "doc_id long, text string")
+    found = passages.shared_passages(docs).collect()
+    caught = {(doc, at) for doc, at in expected if any(r["doc_id"] == doc and r["start"] <= at and at + 60 <= r["end"] for r in found)}
+    assert len(expected) >= 40 and len(caught) >= 0.95 * len(expected)
 
 
 def test_edited_passages_are_found(spark):
