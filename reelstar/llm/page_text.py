@@ -46,8 +46,10 @@ related search share sharing sidebar signup social sponsor sponsored subscribe t
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CONTAINERS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 
-_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[!?][^>]*>)""", re.S)
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))|(?<![\w-])(hidden)(?![\w-])""", re.I)
+#: An attribute's quotes count only behind its equals sign; elsewhere a stray quote is part of a name.
+_ATTRIBUTE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_TAG = re.compile(rf"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)(?:>|\Z)|[!?][^>]*>)""", re.S)
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
 
 
 class Page(NamedTuple):
@@ -84,7 +86,7 @@ def parse(source: str) -> Page:
     while match := _TAG.search(source, position):
         words.append(html.unescape(source[position:match.start()]))
         position = match.end()
-        ending, name, attributes = match.groups()
+        ending, name, attributes = match.groups()[:3]
         if name is None:
             continue
         name = name.lower()
@@ -100,9 +102,9 @@ def parse(source: str) -> Page:
             continue
         if name == "br":
             words.append(" ")
-        marks = _MARKS.findall(attributes) if "=" in attributes or "hidden" in attributes.lower() else []
-        named = {word for mark in marks for word in re.split(r"[^a-z0-9]+", "".join(mark[:3]).lower())}
-        hidden = any(mark[3] for mark in marks)
+        marks = {key.lower(): value.strip("\"'").lower() for key, value in reversed(_ATTRIBUTES.findall(attributes))}
+        named = {word for key in ("class", "id", "role") if key in marks for word in re.split(r"[^a-z0-9]+", marks[key])}
+        hidden = "hidden" in marks
         odd = bool(named & FURNITURE or hidden)
         if name in VOID and name != "hr" or not (name in BLOCKS or name in NOT_TEXT or odd):
             continue
@@ -157,26 +159,26 @@ def align(tree: tuple[tuple[int, str], ...], reference: tuple[tuple[int, str], .
             if parent >= 0:
                 below[parent].append(node)
         children.append(below)
+    # Pairs of inner nodes that may match, parents first; a leaf that matches counts one.
+    pairs, todo = [], [(0, 0)] if tree and reference and tree[0][1] == reference[0][1] else []
+    while todo:
+        a, b = todo.pop()
+        pairs.append((a, b))
+        todo += [(x, y) for x in children[0][a] if children[0][x] for y in children[1][b]
+                 if children[1][y] and tree[x][1] == reference[y][1]]
     sizes: dict[tuple[int, int], tuple[int, list[list[int]]]] = {}
-
-    def size(a: int, b: int) -> int:
-        if tree[a][1] != reference[b][1]:
-            return 0
-        left, right = children[0][a], children[1][b]
-        if not left or not right:
-            return 1
-        if (a, b) not in sizes:
-            table = [[0] * (len(right) + 1)]
-            for x in left:
-                row = [0]
-                for place, y in enumerate(right):
-                    row.append(max(row[-1], table[-1][place + 1], table[-1][place] + size(x, y)))
-                table.append(row)
-            sizes[a, b] = 1 + table[-1][-1], table
-        return sizes[a, b][0]
+    for a, b in reversed(pairs):
+        table = [[0] * (len(children[1][b]) + 1)]
+        for x in children[0][a]:
+            row = [0]
+            for place, y in enumerate(children[1][b]):
+                size = 0 if tree[x][1] != reference[y][1] else sizes[x, y][0] if (x, y) in sizes else 1
+                row.append(max(row[-1], table[-1][place + 1], table[-1][place] + size))
+            table.append(row)
+        sizes[a, b] = 1 + table[-1][-1], table
 
     matched: dict[int, int] = {}
-    todo = [(0, 0)] if tree and reference and size(0, 0) else []
+    todo = pairs[:1]
     while todo:
         a, b = todo.pop()
         matched[a] = b

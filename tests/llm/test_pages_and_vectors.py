@@ -31,6 +31,24 @@ def test_layout_classes_around_the_text_keep_it():
     assert text_of(f"<main class='no-sidebar'>{story}</main>") == "a story of some length"
 
 
+def test_attributes_end_as_in_browsers():
+    assert text_of("<article style='overflow: hidden' title=\"hidden gems\"><p>kept</p><p hidden>no</p></article>") == "kept"
+    assert text_of("<p class=it's>one</p><p don't>two</p><p>three's</p>") == "one\ntwo\nthree's"
+    assert text_of("<p class=\"a\"\">one</p><p title='a > b'>two</p><p data-x = y>three</p>") == "one\ntwo\nthree"
+    assert text_of("<div title='class=sidebar'>kept</div><p>more text than that</p><div class = sidebar>no</div>") == "kept\nmore text than that"
+    assert text_of("<p>one</p><p class='never closed") == "one"
+
+
+def test_deep_long_and_repeated_pages(spark):
+    deep = "<div>" * 3000 + "deep text" + "</div>" * 3000
+    long = "".join(f"<p>paragraph {i}</p>" for i in range(1500))
+    rows = [(i, "http://a.example/", html) for i, html in enumerate([deep, deep + "<p>more</p>", long, long, long])] * 2
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    lines = "\n".join(f"paragraph {i}" for i in range(1500))
+    texts = ["deep text", "deep text\nmore", lines, lines, lines]
+    assert sorted((r["page_id"], r["text"]) for r in found) == sorted(list(enumerate(texts)) * 2)
+
+
 def test_align_prefers_the_larger_match():
     tree = ((-1, "html"), (0, "div"), (0, "p"), (0, "p"), (1, "p"))
     assert page_text.align(tree, tree) == {i: i for i in range(5)}
