@@ -1,11 +1,11 @@
 """Remove lines that stand, word for word or nearly so, elsewhere in a corpus.
 
 Lines are compared in a normal form: lower case, with everything but letters and
-digits as one space. Each distinct line gets a SimHash of its longer words; the
-short ones stand in most lines and would make all hashes alike. Lines whose
-hashes differ in at most three bits agree on at least two of five blocks of
-bits; many that differ in more bits do too. So only lines with two equal blocks
-are compared, and among those with close hashes the edit distance in words decides. Of
+digits as one space, and each character of a script without spaces as a word. Each
+distinct line gets a SimHash of five blocks of bits, in which every word votes on the
+bits of one block only. So a word that is replaced, added or left out changes two
+blocks at most, and lines that differ in one word always agree on three of the five.
+Lines with three equal blocks are compared, and the edit distance in words decides. Of
 each connected group of lines the first occurrence stays. Everything runs on
 DataFrame functions.
 """
@@ -21,16 +21,14 @@ from pyspark.sql import functions as F
 from reelstar.llm.components import connected_components
 from reelstar.llm.scratch import materialise
 
-#: Hashes that differ in so many bits always meet; of those that meet, these are close.
-DISTANCE = 3
-CLOSE_BITS = 12
-#: Edits allowed for each hundred words.
+#: Blocks of a SimHash, and how many of them lines must share to be compared.
+BLOCKS, AGREE = 5, 3
+#: Edits allowed for each hundred words of the longer line.
 PERCENT_EDITS = 20
-#: Words of fewer letters are left out of the hash; lines with fewer words in it are only compared exactly.
-WORD_LETTERS = 4
-LEAST_WORDS = 5
 #: Word counts of three bits share a long: 21 bits each, enough for two million words a line.
 _LANES, _LANE_BITS = 3, 21
+#: Scripts that put no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Size of the filter that picks lines to compare; it does not grow with the corpus.
 FILTER_BITS = 1 << 22
 
@@ -42,46 +40,46 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _normal(line: str) -> Column:
     """The form in which lines are compared."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    spaced = F.when(F.octet_length(line) > F.length(line), F.regexp_replace(line, f"({_UNSPACED})", " $1 ")).otherwise(F.col(line))
+    return F.trim(F.regexp_replace(F.lower(spaced), r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
+def _blocks() -> list[int]:
+    """The bits of each block, as masks."""
+    edges = [round(i * _LANES * _LANE_BITS / BLOCKS) for i in range(BLOCKS + 1)]
+    return [(1 << b) - (1 << a) for a, b in zip(edges[:-1], edges[1:])]
 
 
 def _with_simhash(lines: DataFrame) -> DataFrame:
     """doc_id, version, at, line_key, words and simhash of each line that has letters or digits.
 
-    A word adds its hash's bits to 63 counters, three to a long; a bit of the
-    SimHash is set where more than half of the words have it. ``words`` counts
-    the words that were hashed.
+    A word adds its hash's bits within its block to 63 counters, three to a long;
+    a bit of the SimHash is set where more than half of the block's words have it.
     """
     ones = sum(1 << (lane * _LANE_BITS) for lane in range(_LANES))
     lines = lines.withColumn("line", _normal("line")).where("line != ''")
-    words = lines.select("doc_id", "version", "at", F.xxhash64("line").alias("line_key"),
-                         F.explode(F.split("line", " ")).alias("word")).withColumn(
-        "h", F.when(F.length("word") >= WORD_LETTERS, F.xxhash64("word")))
+    masks = F.array(*(F.lit(mask) for mask in _blocks()))
+    words = (lines.select("doc_id", "version", "at", F.xxhash64("line").alias("line_key"), F.explode(F.split("line", " ")).alias("word"))
+             .withColumn("block", F.pmod(F.hash("word"), F.lit(BLOCKS)))
+             .withColumn("h", F.xxhash64("word").bitwiseAND(F.get(masks, "block"))))
     counters = [F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(F.lit(ones))).alias(f"c{bit}") for bit in range(_LANE_BITS)]
-    counted = words.groupBy("doc_id", "version", "at", "line_key").agg(F.count("h").alias("words"), *counters)
-    mask = (1 << _LANE_BITS) - 1
-    bits = [F.when(F.shiftrightunsigned(f"c{bit}", lane * _LANE_BITS).bitwiseAND(F.lit(mask)) * 2 > F.col("words"),
-                   F.lit(1 << (bit + lane * _LANE_BITS))).otherwise(F.lit(0).cast("long"))
-            for bit in range(_LANE_BITS) for lane in range(_LANES)]
-    return counted.select("doc_id", "version", "at", "line_key", "words",
+    sizes = [F.count(F.when(F.col("block") == block, 1)).alias(f"n{block}") for block in range(BLOCKS)]
+    counted = words.groupBy("doc_id", "version", "at", "line_key").agg(*sizes, *counters)
+    lane_mask = (1 << _LANE_BITS) - 1
+    bits = []
+    for block, mask in enumerate(_blocks()):
+        for place in (place for place in range(_LANES * _LANE_BITS) if mask >> place & 1):
+            lane, bit = divmod(place, _LANE_BITS)
+            votes = F.shiftrightunsigned(f"c{bit}", lane * _LANE_BITS).bitwiseAND(F.lit(lane_mask))
+            bits.append(F.when(votes * 2 > F.col(f"n{block}"), F.lit(1 << place)).otherwise(F.lit(0).cast("long")))
+    return counted.select("doc_id", "version", "at", "line_key", sum(F.col(f"n{block}") for block in range(BLOCKS)).alias("words"),
                           reduce(lambda a, b: a.bitwiseOR(b), bits).alias("simhash"))
 
 
-def _block_keys(agree: int = 2) -> Column:
-    """Keys of which two hashes within DISTANCE share at least one.
-
-    Of ``DISTANCE + agree`` blocks of bits, ``agree`` are then equal. More blocks
-    make longer keys: more rows, but fewer lines that meet by chance.
-    """
-    blocks = DISTANCE + agree
-    edges = [round(i * _LANES * _LANE_BITS / blocks) for i in range(blocks + 1)]
-    masks = [(1 << b) - (1 << a) for a, b in zip(edges[:-1], edges[1:])]
-    return F.array(*(F.hash(F.lit(i), F.col("simhash").bitwiseAND(F.lit(sum(chosen))))
-                     for i, chosen in enumerate(combinations(masks, agree))))
-
-
-def _close(a: str, b: str) -> str:
-    return f"bit_count({a} ^ {b}) <= {CLOSE_BITS}"
+def _block_keys() -> Column:
+    """A key for each choice of AGREE blocks."""
+    return F.array(*(F.xxhash64(F.lit(i), F.col("simhash").bitwiseAND(F.lit(sum(chosen))))
+                     for i, chosen in enumerate(combinations(_blocks(), AGREE))))
 
 
 def _may_hold(keys: DataFrame) -> DataFrame:
@@ -120,15 +118,16 @@ def _nearly_equal(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, percen
 
 def _similar_lines(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Columns id and component for the keys of lines that have near copies."""
-    posts = (distinct.where(F.col("words") >= LEAST_WORDS)
+    # A line is compared if one with a word more has room for an edit.
+    posts = (distinct.where((F.col("words") + 1) * percent >= 100)
              .select("line_key", "simhash", F.explode(_block_keys()).alias("block")))
     line = "(PARTITION BY block ORDER BY simhash, line_key)"
     posts = materialise(
-        posts.selectExpr("*", f"lag(struct(line_key, simhash)) OVER {line} AS before", f"lead(line_key) OVER {line} AS after")
+        posts.selectExpr("*", f"lag(line_key) OVER {line} AS before", f"lead(line_key) OVER {line} AS after")
         .where("before IS NOT NULL OR after IS NOT NULL").drop("after"), "blocks")
     # Neighbours first: they connect most of a large group without spelling out its pairs.
-    near = (posts.where(_close("simhash", "before.simhash"))
-            .select(F.col("before.line_key").alias("a"), F.col("line_key").alias("b")).distinct())
+    near = (posts.where("before IS NOT NULL")
+            .select(F.col("before").alias("a"), F.col("line_key").alias("b")).distinct())
     near = materialise(near, "near-lines")
     links = materialise(_nearly_equal(near, distinct, docs, percent), "equal-lines")
     posts = (posts.join(connected_components(links), posts.line_key == F.col("id"), "left")
@@ -136,8 +135,7 @@ def _similar_lines(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFr
     left, right = (posts.select("block", *(F.col(c).alias(f"{c}_{side}") for c in ("line_key", "simhash", "component")))
                    for side in "ab")
     across = (left.join(right, (left.block == right.block) & F.expr(
-        f"(simhash_a < simhash_b OR simhash_a = simhash_b AND line_key_a < line_key_b) "
-        f"AND component_a != component_b AND {_close('simhash_a', 'simhash_b')}"))
+        "(simhash_a < simhash_b OR simhash_a = simhash_b AND line_key_a < line_key_b) AND component_a != component_b"))
         .select(F.col("line_key_a").alias("a"), F.col("line_key_b").alias("b")).distinct()
         .join(near, ["a", "b"], "left_anti"))
     more = _nearly_equal(materialise(across, "across-lines"), distinct, docs, percent)
@@ -168,17 +166,19 @@ def remove_repeated_lines(docs: DataFrame, percent_edits: int = PERCENT_EDITS, i
             .unionByName(distinct.where("first != last").join(groups, distinct.line_key == groups.id, "left_anti")
                          .select("line_key", F.col("first").alias("kept"))))
     removed = (lines.join(kept, "line_key").where(place != F.col("kept"))
-               .groupBy(F.col("doc_id").alias("removed_id"), F.col("version").alias("removed_version"))
-               .agg(F.collect_set("at").alias("removed")))
-    removed = materialise(removed, "removed-lines")
+               .groupBy("doc_id", "version").agg(F.collect_set("at").alias("at")))
+    docs = docs.drop("n_lines", "n_removed")
+    cut = "cut"
+    while cut in map(str.lower, docs.columns):
+        cut += "_"
+    removed = materialise(removed, "removed-lines").select(F.struct("doc_id", "version", "at").alias(cut))
     split = F.split(text_col, "\n")
-    joined = docs.drop("n_lines", "n_removed").join(
-        removed, (F.col(id_col) == F.col("removed_id")) & (F.xxhash64(text_col) == F.col("removed_version")), "left")
-    left = F.filter(split, lambda line, at: ~F.array_contains("removed", at))
+    joined = docs.join(removed, (F.col(id_col) == F.col(f"{cut}.doc_id")) & (F.xxhash64(text_col) == F.col(f"{cut}.version")), "left")
+    left = F.filter(split, lambda line, at: ~F.array_contains(f"{cut}.at", at))
     return (joined.withColumn("n_lines", F.when(F.col(text_col).isNull(), 0).otherwise(F.size(split)).cast("long"))
-            .withColumn("n_removed", F.coalesce(F.size("removed"), F.lit(0)).cast("long"))
-            .withColumn(text_col, F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")))
-            .drop("removed", "removed_id", "removed_version"))
+            .withColumn("n_removed", F.when(F.col(cut).isNull(), 0).otherwise(F.size(f"{cut}.at")).cast("long"))
+            .withColumn(text_col, F.when(F.col(cut).isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")))
+            .drop(cut))
 
 
 def with_own_lines(docs: DataFrame) -> DataFrame:
