@@ -109,6 +109,16 @@ def test_backfill_resumes(spark, src, scratch_dir):
         _rows(rebuilt.join(changed, "rental_id", "left_semi"))
 
 
+def test_a_longer_backfill_repeats_little_work(spark, src, scratch_dir):
+    store = _store(spark, scratch_dir)
+    incremental.load_star_as_of(spark, src, store, dt.date(2024, 6, 10))
+    tracker = spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup(None))
+    report = incremental.backfill(store, src, dt.date(2024, 6, 10), dt.date(2024, 6, 17)).collect()
+    assert len(report) == 40 and sum(r["changed_rows"] > 0 for r in report) > 8
+    assert max(tracker.getJobIdsForGroup(None)) - before < 400
+
+
 def test_store_joins_when_its_manager_appears(spark, src, scratch_dir):
     manager = src["store"].join(src["staff"], F.col("manager_staff_id") == F.col("staff_id")).select("staff_id", "manager_staff_id").first()[0]
     # The manager's row is made to appear first on the day; the store's own row is older.
