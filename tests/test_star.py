@@ -1,5 +1,8 @@
+import re
+
 import pytest
 
+from reelstar.operators.keys import assign_surrogate_keys
 from reelstar.plans import star
 from reelstar.sources.extracts import read_sources
 from reelstar.sources.versions import current_rentals, current_renters
@@ -39,3 +42,25 @@ def test_keys_do_not_depend_on_partitioning(spark, small_dir):
     src2["renter"] = src["renter"].repartition(7)
     b = star.build_dim_customer(src2).select("customer_key", "customer_id").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_large_tables_move_seldom(spark, small_dir):
+    src = read_sources(spark, small_dir)
+    dims = {f"dim_{name}": spark.createDataFrame([], f"{name}_id long, {name}_key long") for name in ("customer", "store", "staff", "film")}
+    # Without broadcasts the plan is that of tables that are all large.
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = star.fact_rows(src, dims)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    moved_by = re.findall(r"Exchange hashpartitioning\(([a-z]\w+)#", plan)  # keys of shop copies and dimensions begin with _
+    assert sorted(moved_by) == ["customer_id", "inventory_id", "rental_id", "rental_id", "staff_id"]
+
+
+def test_keys_without_an_order_stay_where_rows_are(spark):
+    rows = spark.range(0, 50, 1, 5).where("id % 7 != 0")
+    keyed = assign_surrogate_keys(rows, "key", [], start=100)
+    assert sorted(r.key for r in keyed.collect()) == list(range(101, 101 + rows.count()))
+    assert [r.id for r in keyed.orderBy("key").collect()] == [r.id for r in rows.collect()]
