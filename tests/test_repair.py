@@ -23,7 +23,7 @@ def _by_natural_key(tables):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_repaired_star_equals_a_rebuild(spark, scratch_dir, folder, request):
+def test_repaired_star_equals_a_rebuild(spark, scratch_dir, folder, request, monkeypatch):
     src = read_sources(spark, request.getfixturevalue(folder))
     store = Warehouse(spark, f"{scratch_dir}/wh-{uuid.uuid4().hex[:8]}")
     incremental.load_star_as_of(spark, src, store, DAY)
@@ -31,7 +31,10 @@ def test_repaired_star_equals_a_rebuild(spark, scratch_dir, folder, request):
     for _ in range(2):
         incremental.append_refresh(store, src, DAY)
     before = {t.name: store.table(t.name).count() for t in STAR_TABLES}
+    staged, stage = [], Warehouse.stage
+    monkeypatch.setattr(Warehouse, "stage", lambda self, name, df: staged.append(name) or stage(self, name, df))
     report = {r.table_name: r for r in repair.repair(store, src).collect()}
+    assert "compared_fact_transaction" in staged and "fact_transaction" not in staged  # written aside once, not twice
 
     dims = star.build_dimensions(src)
     rebuilt = _by_natural_key({**dims, "fact_transaction": star.fact_rows(src, dims)})
