@@ -154,6 +154,21 @@ def test_repeated_lines_go_once(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_that_meet_by_chance_are_not_compared(spark):
+    far = (1 << 40) - 1
+    blocks = {1: [0, far], 2: [0, 7], 3: [0, far, far + 7], 4: [5], 5: [0, far, far << 20, 1]}
+    posts = spark.createDataFrame([(block * 10 + i, simhash, block) for block, hashes in blocks.items()
+                                   for i, simhash in enumerate(hashes)], "line_key long, simhash long, block int")
+    assert {r["line_key"] for r in line_dedup._meeting(posts).collect()} == {20, 21, 30, 32, 50, 52, 53}
+
+
+def test_lines_are_brought_into_their_normal_form_once(spark):
+    docs = table(spark, ["One line.\n***\nAnother line."])[0].selectExpr("doc_id", "text", "xxhash64(text) AS version")
+    lines = line_dedup._with_simhash(line_dedup._lines(docs))
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert {r["at"] for r in lines.collect()} == {0, 2}
+
+
 def test_shared_passages(spark):
     passage = prose(21, 80).split()
     edited = passage[:40] + ["other", "words"] + passage[41:]
