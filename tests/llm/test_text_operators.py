@@ -131,6 +131,21 @@ def test_similar_documents_match_all_pairs(spark):
     assert ngram_join.group_similar(docs.limit(0)).count() == 0
 
 
+def test_only_similar_long_texts_are_compared_whole(spark, monkeypatch):
+    base = prose(71, 2200).split()
+    texts = [base[:2000], base[:2200], base[280:2000] + prose(72, 280).split()]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    compared, compare = set(), ngram_join._similar
+
+    def watched(pairs, *rest):
+        compared.update(tuple(sorted(pair)) for pair in pairs.collect())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "_similar", watched)
+    assert {r["doc_id"]: r["component_id"] for r in ngram_join.group_similar(docs).collect()} == {0: 0, 1: 0, 2: 2}
+    assert compared == {(0, 1)}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (3, 2)]
     rows = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
