films_rented_together: keep fewer film pairs in each task

Symptom: The query spilled to disk on larger rental tables, 13,269 MB (1,060 MB on disk) for 0.34 GB of input.
Evidence: Seven tasks made 112 million film pairs from small partitions of rentals and overflowed while counting them; then every pair was joined, counted again and sorted only to keep five a film.
Fix: Deal the customers over as many tasks as their pairs need, and keep only the best five of each group of films before pairs are joined and moved again.
Effect: at 1 GB of input CPU 1847 -> 1142 s, shuffle 4.91 -> 2.78 GB, spill 0.83 -> 0.00 GB, read 0.51 -> 0.28 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 1228 -> 940 MB; at 6 GB of input CPU 10613 -> 5756 s, shuffle 59.63 -> 26.29 GB, spill 14.02 -> 0.17 GB, read 3.05 -> 1.65 GB, longest task 48 -> 11 s, peak JVM execution memory of a task 1854 -> 990 MB; with hot keys, at 1 GB of input CPU 855 -> 658 s, shuffle 2.37 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.27 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 1162 -> 940 MB.

@@ -8,6 +8,7 @@ that the same active customers rented form a group, and only groups are paired.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -18,25 +19,31 @@ from reelstar.sources.versions import current_rentals
 #: Customers with more films than this are counted by groups of films.
 MANY_FILMS = 1_000
 
+#: Pairs outgrow the rentals they come from, so each task gets customers who make about this many.
+PAIRS_IN_A_TASK = 500_000
+
 
 def rented_films(src: Mapping[str, DataFrame]) -> DataFrame:
     """Each customer_id with each film_id they rented, once."""
     copies = src["inventory"].select("inventory_id", "film_id").join(src["film"].select("film_id"), "film_id", "left_semi")
-    return current_rentals(src["rental"]).join(copies, "inventory_id").select("customer_id", "film_id").distinct()
+    rental = src["rental"].select("rental_id", "customer_id", "inventory_id", "last_update")
+    return current_rentals(rental).join(copies, "inventory_id").select("customer_id", "film_id").distinct()
 
 
-def _best(rows: DataFrame, of: str, k: int) -> DataFrame:
+def _best(rows: DataFrame, of: list[str], k: int) -> DataFrame:
     """The ``k`` other films with the highest count for each value of ``of``; smaller ids win ties."""
-    order = Window.partitionBy(of).orderBy(F.desc("shared_customers"), "other_film_id")
+    order = Window.partitionBy(*of).orderBy(F.desc("shared_customers"), "other_film_id")
     return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
 
 
 def _pairs(rented: DataFrame) -> DataFrame:
-    """For both directions of each pair of films, how many customers rented both."""
-    other = rented.withColumnRenamed("film_id", "other_film_id")
+    """For both directions of each pair of films, how many customers rented both, and the other film's group."""
+    other = rented.withColumnsRenamed({"film_id": "other_film_id", "film_group": "other_group"})
     once = (rented.join(other, "customer_id").where("film_id < other_film_id")
-            .groupBy("film_id", "other_film_id").agg(F.count("*").alias("n")))
-    return once.unionByName(once.select(F.col("other_film_id").alias("film_id"), F.col("film_id").alias("other_film_id"), "n"))
+            .groupBy("film_id", "film_group", "other_film_id", "other_group").agg(F.count("*").alias("shared_customers")))
+    return (once.drop("film_group")
+            .unionByName(once.select(F.col("other_film_id").alias("film_id"), F.col("film_id").alias("other_film_id"),
+                                     F.col("film_group").alias("other_group"), "shared_customers")))
 
 
 def _best_by_group(groups: DataFrame, k: int) -> DataFrame:
@@ -51,7 +58,7 @@ def _best_by_group(groups: DataFrame, k: int) -> DataFrame:
     both = (member.join(member.withColumnRenamed("customers", "others"), "customer_id")
             .groupBy("customers", "others").agg(F.count("*").alias("shared_customers")))
     offered = both.join(forward.select(F.col("customers").alias("others"), F.col("film_id").alias("other_film_id")), "others")
-    chosen = _best(offered.drop("others"), "customers", k + 1).drop("place")
+    chosen = _best(offered.drop("others"), ["customers"], k + 1).drop("place")
     return groups.join(chosen, "customers").where("film_id != other_film_id").select("film_id", "other_film_id", "shared_customers")
 
 
@@ -63,18 +70,28 @@ def films_rented_together(src: Mapping[str, DataFrame], k: int = 5, many_films:
     """
     # Read several times below; the customers' film counts decide how each one is counted.
     rented = rented_films(src).checkpoint(eager=True)
-    active = rented.groupBy("customer_id").agg(F.count("*").alias("films")).where(F.col("films") > many_films).select("customer_id")
+    films = rented.groupBy("customer_id").agg(F.count("*").alias("films"))
+    active = films.where(F.col("films") > many_films).select("customer_id")
     groups = (rented.join(active, "customer_id", "left_semi")
-              .groupBy("film_id").agg(F.array_sort(F.collect_list("customer_id")).alias("customers"))).checkpoint(eager=True)
+              .groupBy("film_id").agg(F.array_sort(F.collect_list("customer_id")).alias("customers"))
+              .withColumn("film_group", F.min("film_id").over(Window.partitionBy("customers")))).checkpoint(eager=True)
+    usual = rented.join(active, "customer_id", "left_anti").join(groups.select("film_id", "film_group"), "film_id", "left")
+    catalogue = src["film"].count()
+    if catalogue * (catalogue - 1) / 2 > PAIRS_IN_A_TASK:  # else a task can count every pair there is, whoever its customers are
+        made = films.where(F.col("films") <= many_films).agg(F.sum(F.expr("films * (films - 1) / 2"))).first()[0] or 0
+        tasks = max(rented.sparkSession.sparkContext.defaultParallelism, math.ceil(made / PAIRS_IN_A_TASK))
+        usual = usual.repartition(tasks, "customer_id")
+    # The active customers add the same to all films of a group, so only the k best of each group can be among the k best.
+    pairs = _best(_pairs(usual), ["film_id", "other_group"], k).withColumnRenamed("shared_customers", "n")
+    groups = groups.drop("film_group")
     other = groups.select(F.col("film_id").alias("other_film_id"), F.col("customers").alias("others"))
     both = F.coalesce(F.size(F.array_intersect("customers", "others")), F.lit(0))
-    counted = (_pairs(rented.join(active, "customer_id", "left_anti"))
-               .join(groups, "film_id", "left").join(other, "other_film_id", "left")
+    counted = (pairs.join(groups, "film_id", "left").join(other, "other_film_id", "left")
                .select("film_id", "other_film_id", (F.col("n") + F.greatest(both, F.lit(0))).alias("shared_customers")))
     # A pair found both ways has its full count in the first; the films put forward by groups are enough for the rest.
     found = (counted.unionByName(_best_by_group(groups, k))
              .groupBy("film_id", "other_film_id").agg(F.max("shared_customers").alias("shared_customers")))
-    return _best(found, "film_id", k).select("film_id", "place", "other_film_id", "shared_customers")
+    return _best(found, ["film_id"], k).select("film_id", "place", "other_film_id", "shared_customers")
 
 
 # Expected result (DuckDB dialect), over the extracts registered as views under their own names.
