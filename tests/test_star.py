@@ -3,7 +3,7 @@ import re
 import pytest
 
 from reelstar.operators.keys import assign_surrogate_keys
-from reelstar.plans import star
+from reelstar.plans import quality, star
 from reelstar.sources.extracts import read_sources
 from reelstar.sources.versions import current_rentals, current_renters
 from tests.oracle import assert_same
@@ -64,3 +64,34 @@ def test_keys_without_an_order_stay_where_rows_are(spark):
     keyed = assign_surrogate_keys(rows, "key", [], start=100)
     assert sorted(r.key for r in keyed.collect()) == list(range(101, 101 + rows.count()))
     assert [r.id for r in keyed.orderBy("key").collect()] == [r.id for r in rows.collect()]
+
+
+def _keys_only(spark, customers, facts):
+    """A star of nothing but keys: customers as given, one staff member, film and store."""
+    fact = "transaction_key long, customer_key long, staff_key long, film_key long, store_key long"
+    return {"dim_customer": spark.createDataFrame([(key,) for key in customers], "customer_key long"),
+            **{f"dim_{name}": spark.createDataFrame([(1,)], f"{name}_key long") for name in ("staff", "film", "store")},
+            "fact_transaction": spark.createDataFrame(facts, fact)}
+
+
+def test_key_violations_count_nulls_repeats_and_dangling_keys(spark):
+    stored = _keys_only(spark, [1, 2, 2, None], [(1, 1, 1, 1, 1), (1, 2, 1, 1, 1), (None, None, 1, 9, 1), (4, 7, None, 1, 1), (5, 7, 1, 1, 1)])
+    found = {(row[0], row[1], row[2]): (row[3], row[4]) for row in quality.star_key_violations(stored).collect()}
+    assert found == {
+        ("dim_customer", "customer_key", "primary_key"): (4, 3), ("dim_staff", "staff_key", "primary_key"): (1, 0),
+        ("dim_film", "film_key", "primary_key"): (1, 0), ("dim_store", "store_key", "primary_key"): (1, 0),
+        ("fact_transaction", "transaction_key", "primary_key"): (5, 3), ("fact_transaction", "customer_key", "foreign_key"): (5, 3),
+        ("fact_transaction", "staff_key", "foreign_key"): (5, 1), ("fact_transaction", "film_key", "foreign_key"): (5, 1),
+        ("fact_transaction", "store_key", "foreign_key"): (5, 0)}
+    nothing = quality.star_key_violations({name: table.limit(0) for name, table in stored.items()}).collect()
+    assert len(nothing) == 9 and all(row[3:] == (0, 0) for row in nothing)
+
+
+def test_key_check_reads_the_fact_twice(spark, tmp_path):
+    """Once for its own key and once for all references; each dimension is read once."""
+    stored = {}
+    for name, table in _keys_only(spark, [1], [(1, 1, 1, 1, 1)]).items():
+        table.write.parquet(str(tmp_path / name))
+        stored[name] = spark.read.parquet(str(tmp_path / name))
+    plan = quality.star_key_violations(stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 6
