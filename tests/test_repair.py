@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstar.plans import incremental, quality, repair, star
-from reelstar.plans.star_schema import DIMENSIONS, STAR_TABLES
+from reelstar.plans.star_schema import DIMENSIONS, FACT_TRANSACTION, STAR_TABLES
 from reelstar.plans.warehouse import Warehouse
 from reelstar.sources.extracts import read_sources
 
@@ -73,3 +73,19 @@ def test_a_merge_that_breaks_a_key_is_refused(spark, small_dir, scratch_dir):
             with pytest.raises(quality.StarCheckFailed):
                 incremental.daily_refresh(store, {**src, "film_category": fewer}, DAY)
     assert {t.name: _rows(store.table(t.name)) for t in STAR_TABLES} == kept
+
+
+def test_changed_months_come_with_the_comparison(spark, scratch_dir):
+    """A month changes if a fact in it is new, gone, stored twice, different or moved; the rest stays unwritten."""
+    def facts(*rows):
+        empty = dict.fromkeys(FACT_TRANSACTION.column_names)
+        return spark.createDataFrame([tuple({**empty, "transaction_key": key, "payment_id": payment, "film_key": 1, "rental_id": rental,
+                                             "payment_date": dt.datetime(2024, month, 9)}.values())
+                                      for key, payment, rental, month in rows], FACT_TRANSACTION.schema)
+
+    stored = facts((1, 1, 1, 1), (2, 2, 2, 2), (3, 3, 3, 3), (4, 3, 3, 3), (5, 4, 4, 4), (6, 5, 5, 5))
+    built = facts((None, 1, 1, 1), (None, 3, 3, 3), (None, 4, 9, 4), (None, 5, 5, 6), (None, 7, 7, 8))
+    store = Warehouse(spark, f"{scratch_dir}/wh-{uuid.uuid4().hex[:8]}")
+    table, months = repair._match(store, FACT_TRANSACTION, stored, built, ["payment_id", "film_key"], ["payment_id", "film_key"])
+    assert months == [(2024, month) for month in (2, 3, 4, 5, 6, 8)]
+    assert (table.before, table.kept, table.updated, table.added) == (6, 4, 2, 1)
